@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL over the input tables can state."""
+
+ORACLES: dict[str, str] = {}
