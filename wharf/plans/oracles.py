@@ -1,3 +1,5 @@
-"""Reference SQL (DuckDB dialect) for jobs whose result plain SQL over the input tables can state."""
+"""Reference SQL (DuckDB dialect) for every job whose result plain SQL can state."""
 
-ORACLES: dict[str, str] = {}
+from wharf.plans.sales_sql import ORACLES
+
+__all__ = ["ORACLES"]

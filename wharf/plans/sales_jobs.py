@@ -135,3 +135,15 @@ def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejects = spark.read.parquet(work).where(F.col("outcome") == "reject")
     return rejects.select("source_file", "line_no", F.col("reject_column").alias("column_name"),
                           F.col("reject_reason").alias("reason"))
+
+
+def stage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the sales cells as CSV, one folder per month partition, and read them back."""
+    from wharf.sinks.stage import read_staged, stage_records
+
+    raw = raw_sales(spark, tables_dir)
+    part = F.regexp_extract("source_file", r"^landing/salesdata/(.*)/[^/]*$", 1)
+    folder = new_work_dir(spark, "stage") + "/salesdata"
+    stage_records(raw.select(*SALES_COLUMNS, F.when(part != "", part).alias("partition_0")), folder, "partition_0")
+    back = read_staged(spark, folder, SALES_COLUMNS, "partition_0")
+    return back.select("partition_0", "sales_order_id", "serial", "description", "status")

@@ -102,7 +102,11 @@ def stage_csv(df: DataFrame, folder: str, partition_col: str | None = None) -> s
 
 
 def copy_files(spark: SparkSession, pairs: DataFrame) -> int:
-    """Copy files (``src``, ``dst`` full paths) in Spark tasks, streaming bytes; returns files copied."""
+    """Copy files (``src``, ``dst`` full paths) in Spark tasks, streaming bytes; returns files copied.
+
+    On a local file system the modification time is carried over, so file
+    sources that order by landing time see the original order.
+    """
 
     def copy(batches):
         import pandas as pd
@@ -115,6 +119,12 @@ def copy_files(spark: SparkSession, pairs: DataFrame) -> int:
                 dfs, dpath = pafs.FileSystem.from_uri(dst)
                 dfs.create_dir(dpath.rsplit("/", 1)[0], recursive=True)
                 pafs.copy_files(spath, dpath, source_filesystem=sfs, destination_filesystem=dfs)
+                if type(dfs).__name__ == "LocalFileSystem":
+                    import os
+
+                    mtime = sfs.get_file_info(spath).mtime
+                    if mtime is not None:
+                        os.utime(dpath, (mtime.timestamp(), mtime.timestamp()))
                 n += 1
         yield pd.DataFrame({"files": [n]})
 
