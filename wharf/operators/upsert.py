@@ -22,9 +22,18 @@ DEVICE_KEY = ["sales_order_id", "serial"]
 VERSION_ORDER = ["file_time", "source_file", "line_no"]
 
 
-def latest_versions(conformed: DataFrame) -> DataFrame:
-    """One row per device line key with all values of its winning version."""
-    value_cols = [c for c in conformed.columns if c not in DEVICE_KEY]
+def latest_versions(conformed: DataFrame, values: list[str] | None = None) -> DataFrame:
+    """One row per device line key with the values of its winning version.
+
+    ``values`` names the columns a caller needs (default: all).  Naming them
+    matters at scale: the winner is carried as one struct through the
+    shuffle, and Catalyst cannot prune fields out of it afterwards, so only
+    the named columns are scanned and shuffled.
+    """
+    if values is None:
+        value_cols = [c for c in conformed.columns if c not in DEVICE_KEY]
+    else:
+        value_cols = list(dict.fromkeys(VERSION_ORDER + [c for c in values if c not in DEVICE_KEY]))
     keyed = conformed.where(F.col("sales_order_id").isNotNull() & F.col("serial").isNotNull())
     winner = F.max_by(
         F.struct(*[F.col(f"`{c}`") for c in value_cols]),
@@ -43,6 +52,11 @@ UPSERT_COLUMNS = [
 ]
 
 
+def current_for_upsert(conformed: DataFrame) -> DataFrame:
+    """Latest versions carrying exactly the published columns."""
+    return upsert_view(latest_versions(conformed, UPSERT_COLUMNS))
+
+
 def upsert_view(current: DataFrame) -> DataFrame:
     """The published columns of the current-device-lines table."""
     return current.select(*UPSERT_COLUMNS)
@@ -63,7 +77,7 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, locati
         merged = latest_versions(current.unionByName(updates.select(*current.columns)))
     else:
         merged = latest_versions(updates)
-    location = f"{location_root.rstrip('/')}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    location = f"{location_root.rstrip('/')}/{table.replace('`', '').replace('.', '_')}-{uuid.uuid4().hex[:12]}"
     merged.write.mode("error").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")

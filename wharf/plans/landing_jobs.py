@@ -89,8 +89,13 @@ def sales_with_fx(spark: SparkSession, root: str, conformed: DataFrame) -> DataF
     return fx.sales_fx_asof(conformed, fx_rates(spark, root))
 
 
+# Columns of a current line that the revenue reports use.
+REVENUE_COLUMNS = ["status", "sold_currency", "sales_date", "quantity", "price_sold_per_device", "country_id",
+                   "customer_id", "category", "key_product", "cost_currency", "cost_per_device"]
+
+
 def sold_lines(spark: SparkSession, root: str, conformed: DataFrame) -> DataFrame:
-    return revenue.sold_lines_usd(latest_versions(conformed), fx_rates(spark, root))
+    return revenue.sold_lines_usd(latest_versions(conformed, REVENUE_COLUMNS), fx_rates(spark, root))
 
 
 def revenue_by_country_month(spark: SparkSession, root: str, conformed: DataFrame) -> DataFrame:

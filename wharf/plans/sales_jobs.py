@@ -27,9 +27,9 @@ def conformed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_sales(raw_sales(spark, tables_dir))
 
 
-def current_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest version of every device line (all conformed values)."""
-    return latest_versions(conformed_sales(spark, tables_dir))
+def current_lines(spark: SparkSession, tables_dir: str, values: list[str] | None = None) -> DataFrame:
+    """Latest version of every device line (the named conformed values, or all of them)."""
+    return latest_versions(conformed_sales(spark, tables_dir), values)
 
 
 def upsert_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,19 +42,21 @@ def upsert_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pending_bin_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_reports.bin_stock(current_lines(spark, tables_dir))
+    return sales_reports.bin_stock(current_lines(spark, tables_dir, ["status", "bin_id", "quantity"]))
 
 
 def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_reports.order_totals(current_lines(spark, tables_dir))
+    cols = ["quantity", "price_sold_per_device", "sold_currency", "status"]
+    return sales_reports.order_totals(current_lines(spark, tables_dir, cols))
 
 
 def return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_reports.return_rate_by_sku(current_lines(spark, tables_dir))
+    return sales_reports.return_rate_by_sku(current_lines(spark, tables_dir, ["sku", "status"]))
 
 
 def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sales_reports.revenue_cube(current_lines(spark, tables_dir))
+    cols = ["status", "category", "grade", "sold_currency", "quantity"]
+    return sales_reports.revenue_cube(current_lines(spark, tables_dir, cols))
 
 
 def device_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
