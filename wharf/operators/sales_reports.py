@@ -44,7 +44,7 @@ def return_rate_by_sku(current: DataFrame) -> DataFrame:
             returned.alias("returned"),
             F.count_if(F.col("status") == "cancelled").alias("cancelled"),
         )
-        .withColumn("return_rate", F.col("returned") / F.col("lines"))
+        .withColumn("return_rate", F.try_divide(F.col("returned"), F.col("lines")))
     )
 
 
@@ -73,7 +73,7 @@ def hot_key_share(conformed: DataFrame, min_share: float = 0.01) -> DataFrame:
     return (
         conformed.groupBy("customer_id")
         .agg(F.count("*").alias("rows"))
-        .withColumn("share", F.col("rows") / total)
+        .withColumn("share", F.try_divide(F.col("rows"), total))
         .where(F.col("share") >= F.lit(min_share))
     )
 

@@ -54,11 +54,9 @@ def classify(records: DataFrame, spec: TargetSpec) -> DataFrame:
     rules = _clean_rules(spec)
     first = col_of(spec.data_columns[0].name)
     is_summary = first.eqNullSafe(F.lit(spec.summary_label)) if spec.summary_label else F.lit(False)
-    column = F.lit(None).cast("string")
-    reason = F.lit(None).cast("string")
-    for c, _, why in reversed(rules):
-        column = F.when(why.isNotNull(), F.lit(c.name)).otherwise(column)
-        reason = F.when(why.isNotNull(), why).otherwise(reason)
+    first = F.coalesce(*[F.when(why.isNotNull(), F.struct(F.lit(c.name).alias("c"), why.alias("r")))
+                         for c, _, why in rules])
+    column, reason = first.getField("c"), first.getField("r")
     outcome = F.when(is_summary, "summary").when(reason.isNotNull(), "reject").otherwise("good")
     return records.select(
         *[value.alias(c.name) for c, value, _ in rules],

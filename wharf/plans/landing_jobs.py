@@ -28,11 +28,16 @@ def dataset_files(spark: SparkSession, root: str, folder: str) -> list[str]:
     return [r.full_path for r in m.orderBy("path").select("full_path").collect()]
 
 
-def read_dataset(spark: SparkSession, root: str, folder: str, header: bool = True) -> DataFrame:
+# Declared layouts of the dimension files, read by position (the header line is skipped, not trusted).
+CUSTOMER_LAYOUT = "id string, customer_name string"
+COUNTRY_LAYOUT = "id string, city string, country string, sales_channel string"
+
+
+def read_dataset(spark: SparkSession, root: str, folder: str, header: bool = True, layout: str | None = None) -> DataFrame:
     files = dataset_files(spark, root, folder)
     if not files:
         raise FileNotFoundError(f"no .csv files under {folder}")
-    return read_csv(spark, files, Dialect(header=header))
+    return read_csv(spark, files, Dialect(header=header), schema=layout)
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -42,16 +47,16 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_records(spark: SparkSession, root: str) -> DataFrame:
     """Customer files parsed with their header: ``id`` and ``customer_name`` exactly as written."""
-    return read_dataset(spark, root, CUSTOMER_FOLDER).select("id", "customer_name")
+    return read_dataset(spark, root, CUSTOMER_FOLDER, layout=CUSTOMER_LAYOUT)
 
 
 def country_rows_headerless(spark: SparkSession, root: str) -> DataFrame:
     """Country files with no header declared: every record, header line included, as col0..col3."""
-    return read_headerless(spark, dataset_files(spark, root, COUNTRY_FOLDER))
+    return read_headerless(spark, dataset_files(spark, root, COUNTRY_FOLDER), n_columns=4)
 
 
 def countries(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.country_dimension(read_dataset(spark, root, COUNTRY_FOLDER))
+    return dimensions.country_dimension(read_dataset(spark, root, COUNTRY_FOLDER, layout=COUNTRY_LAYOUT))
 
 
 def customer_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from wharf.tables import read_table
 
 
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "salesdata")
+    return read_table(spark, tables_dir, "salesdata", spread=True)
 
 
 def conformed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``{tables_dir}/{name}.parquet`` as a DataFrame."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """``{tables_dir}/{name}.parquet`` as a DataFrame.
+
+    With ``spread`` an input that arrives in fewer splits than the session has
+    cores (one small file, one row group) is spread round-robin over the cores
+    before any per-row work; inputs with enough splits are left untouched, so
+    at scale this adds nothing.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
