@@ -28,7 +28,8 @@ def order_totals(current: DataFrame) -> DataFrame:
         F.count("*").alias("lines"),
         F.sum("quantity").alias("devices"),
         F.sum(F.col("quantity") * F.col("price_sold_per_device")).alias("amount"),
-        F.count_distinct("sold_currency").alias("currencies"),
+        # A handful of currencies per order: a set per group keeps this to one shuffle.
+        F.size(F.collect_set("sold_currency")).cast("bigint").alias("currencies"),
         F.array_join(F.array_sort(F.collect_set("status")), ",").alias("status_mix"),
     )
 
@@ -88,7 +89,7 @@ def sku_dimension(conformed: DataFrame) -> DataFrame:
     attrs = ["category", "subcategory", "product_family", "key_product"]
     base = conformed.where(F.col("sku").isNotNull())
     totals = base.groupBy("sku").agg(
-        F.count("*").alias("rows"), F.count_distinct("category").alias("variants")
+        F.count("*").alias("rows"), F.size(F.collect_set("category")).cast("bigint").alias("variants")
     )
     long = base.select(
         "sku",

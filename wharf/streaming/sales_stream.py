@@ -57,7 +57,7 @@ def with_line_numbers(batch: DataFrame) -> DataFrame:
 
 
 def run_incremental_ingest(spark: SparkSession, inbox: str, target: str, checkpoint: str,
-                           max_files_per_trigger: int = 2,
+                           max_files_per_trigger: int = 8,
                            after_batch_written: Callable[[int], None] | None = None) -> None:
     """Load files in ``inbox`` not loaded before into ``target`` (Parquet, one folder per batch).
 
@@ -105,7 +105,7 @@ def _committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
 
 
 def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 2) -> None:
+                         max_files_per_trigger: int = 8) -> None:
     """Keep, over the whole stream, one row per distinct raw record: earliest landing and copies seen.
 
     A streaming aggregation keyed by the 19 raw cells holds per-record state
@@ -113,6 +113,14 @@ def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint:
     records it changed (``update`` mode); they are written under their batch
     id, and ``distinct_records`` keeps the newest version of each record.
     """
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if not spark.conf.get(provider, None) or "HDFSBacked" in spark.conf.get(provider):
+        # Per-record state lives on local disk in RocksDB, not in executor memory.
+        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, "false") == "false":
+        # Commit each batch as a changelog instead of a full snapshot upload.
+        spark.conf.set(changelog, "true")
     agg = (
         sales_file_stream(spark, inbox, max_files_per_trigger)
         .groupBy(*SALES_COLUMNS)
