@@ -120,23 +120,31 @@ def width_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.width_violations(conformed_sales(spark, tables_dir), declared)
 
 
-def quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split raw sales into loadable rows and rejects in one pass; write both, return the rejects.
+def quarantine(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Split raw sales into loadable rows and rejects in one pass; register both, return the rejects.
 
-    The reason column is computed once and the rows are written partitioned
-    by outcome, so the table is scanned once for both outputs.
+    Each row is conformed and checked once and written partitioned by
+    outcome; the typed target table and the quarantine table (raw cells, the
+    first failing column and its reason) are catalog tables over the two
+    partitions, so the input is scanned a single time for both.
     """
     raw = raw_sales(spark, tables_dir)
     declared = declared_columns(read_table(spark, tables_dir, "target_columns"), "salesdata")
     column, reason = quality.reject_reason([t for t in declared if t.name in raw.columns])
     work = new_work_dir(spark, "sales-quarantine")
-    flagged = raw.select("*", column.alias("reject_column"), reason.alias("reject_reason"),
-                         F.when(reason.isNull(), "good").otherwise("reject").alias("outcome"))
+    db = database or "wharf_quarantine_" + work.rsplit("-", 1)[-1]
+    checked = raw.select("*", column.alias("reject_column"), reason.alias("reject_reason"))
+    flagged = conform_sales(checked, keep=SALES_COLUMNS + ["reject_column", "reject_reason"]).select(
+        "*", F.when(F.col("raw_reject_reason").isNull(), "good").otherwise("reject").alias("outcome"))
     flagged.write.partitionBy("outcome").parquet(work)
-    good_path, reject_path = f"{work}/outcome=good", f"{work}/outcome=reject"
-    rejects = spark.read.parquet(work).where(F.col("outcome") == "reject")
-    return rejects.select("source_file", "line_no", F.col("reject_column").alias("column_name"),
-                          F.col("reject_reason").alias("reason"))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`salesdata`")
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`salesdata_quarantine`")
+    spark.sql(f"CREATE TABLE `{db}`.`salesdata` USING parquet LOCATION '{work}/outcome=good'")
+    spark.sql(f"CREATE TABLE `{db}`.`salesdata_quarantine` USING parquet LOCATION '{work}/outcome=reject'")
+    rejects = spark.table(f"`{db}`.`salesdata_quarantine`")
+    return rejects.select("source_file", "line_no", F.col("raw_reject_column").alias("column_name"),
+                          F.col("raw_reject_reason").alias("reason"))
 
 
 def stage_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -214,6 +214,27 @@ SELECT v.column_name, count(*) FILTER (WHERE n > d.max_chars) AS too_long, CAST(
 FROM v JOIN d ON v.column_name = d.column_name GROUP BY v.column_name HAVING count(*) FILTER (WHERE n > d.max_chars) > 0
 """
 
+
+# Every failing check of a raw row, then the first by declared position (a date
+# check comes before the width check of the same column).
+_CHECKS = " UNION ALL ".join(
+    [f"SELECT source_file, line_no, '{c}' AS column_name, 'not_integer' AS reason, 0 AS k FROM salesdata "
+     f"WHERE {c} IS NOT NULL AND ({_typed(c)}) IS NULL" for c in SALES_COLUMNS if c in BIGINTS]
+    + [f"SELECT source_file, line_no, 'sales_date', 'bad_date', 0 FROM salesdata "
+       f"WHERE sales_date IS NOT NULL AND ({_typed('sales_date')}) IS NULL"]
+    + [f"SELECT source_file, line_no, '{c}', 'too_long', 1 FROM salesdata, "
+       f"(SELECT max_chars FROM target_columns WHERE table_name = 'salesdata' AND column_name = '{c}' "
+       f"AND declared_type = 'VARCHAR') w WHERE length(trim({c})) > w.max_chars" for c in SALES_COLUMNS if c not in BIGINTS]
+)
+
+QUARANTINED_SALES = f"""
+WITH f AS ({_CHECKS}),
+p AS (SELECT DISTINCT column_name, position FROM target_columns WHERE table_name = 'salesdata'),
+r AS (SELECT f.*, row_number() OVER (PARTITION BY source_file, line_no ORDER BY p.position, f.k) AS rn
+      FROM f JOIN p USING (column_name))
+SELECT source_file, line_no, column_name, reason FROM r WHERE rn = 1
+"""
+
 ORACLES: dict[str, str] = {
     "conform_salesdata": CONFORMED_SALES,
     "sales_upsert": UPSERTED_SALES,
@@ -233,4 +254,5 @@ ORACLES: dict[str, str] = {
     "infer_schema": INFERRED_SALES_SCHEMA,
     "schema_from_catalog": SALES_SCHEMA_FROM_DATA,
     "width_violations": SALES_WIDTH_VIOLATIONS,
+    "quarantine_rejects": QUARANTINED_SALES,
 }
