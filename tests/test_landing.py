@@ -4,7 +4,6 @@ All names and values below are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import rows, srt, write_bytes
 from wharf.functions.schema import TargetColumn

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wharf.functions.cells import ANY_SIGN_DIGITS, blank_to_null, col_of, is_number_text, parse_date_as, sales_date, unquote
 from wharf.functions.schema import TargetColumn
 from wharf.plans.loader import TargetSpec, read_sources, validate_sources
-from wharf.sinks.tables import declared_ddl, quote_ident
+from wharf.sinks.tables import quote_ident
 from wharf.sources.crawl import PARTITION_COLUMN
 
 # Dimension tables whose first column is an id although declared VARCHAR.
