@@ -84,31 +84,47 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, locati
     return spark.table(table)
 
 
+# Versions of one key inside one file are first reduced in chunks of this many lines.
+HISTORY_CHUNK_LINES = 65536
+
+
 def status_history(conformed: DataFrame) -> DataFrame:
     """One period per status change of each device line, oldest first.
 
     Versions are ordered as the merge orders them.  Runs of consecutive
     versions with the same status (null equal to null) form one period, which
     starts at the ``file_time`` of its first version and ends where the next
-    period starts.  The window is partitioned by device key, so each task
-    holds the versions of its own keys only.
+    period starts.
+
+    A device line restated very many times must not land in one task, so the
+    work is done in two passes.  Within a file, versions are ordered by
+    ``line_no``; pass one windows over (key, file, line chunk), which is
+    bounded, and keeps only the chunk's first version and the versions whose
+    status differs from the one before.  Dropped versions repeat the status of
+    a kept one, so pass two, a window per key over the kept versions only, sees
+    the same status changes as a window over every version would.
     """
-    keyed = conformed.where(F.col("sales_order_id").isNotNull() & F.col("serial").isNotNull())
+    keyed = conformed.where(F.col("sales_order_id").isNotNull() & F.col("serial").isNotNull()).select(
+        *DEVICE_KEY, "status", *VERSION_ORDER,
+        F.floor(F.col("line_no") / HISTORY_CHUNK_LINES).alias("_chunk"),
+    )
+    in_chunk = Window.partitionBy(*DEVICE_KEY, "source_file", "_chunk").orderBy("file_time", "line_no")
+    kept = keyed.select(
+        *DEVICE_KEY, "status", *VERSION_ORDER,
+        ((F.row_number().over(in_chunk) == 1) | ~F.lag("status").over(in_chunk).eqNullSafe(F.col("status"))).alias("_keep"),
+    ).where("_keep")
     w = Window.partitionBy(*DEVICE_KEY).orderBy(*[F.col(c) for c in VERSION_ORDER])
-    prev_status = F.lag("status").over(w)
-    is_first = F.row_number().over(w) == 1
-    starts = keyed.select(
-        *DEVICE_KEY, "status", "file_time", *VERSION_ORDER[1:],
-        (is_first | ~prev_status.eqNullSafe(F.col("status"))).alias("starts_period"),
-    ).where("starts_period")
-    w2 = Window.partitionBy(*DEVICE_KEY).orderBy(*[F.col(c) for c in VERSION_ORDER])
-    nxt = F.lead("file_time").over(w2)
+    starts = kept.select(
+        *DEVICE_KEY, "status", *VERSION_ORDER,
+        ((F.row_number().over(w) == 1) | ~F.lag("status").over(w).eqNullSafe(F.col("status"))).alias("_start"),
+    ).where("_start")
+    nxt = F.lead("file_time").over(w)
     return starts.select(
         *DEVICE_KEY,
         F.col("file_time").alias("valid_from"),
         nxt.alias("valid_to"),
         "status",
-        F.lead("file_time").over(w2).isNull().alias("is_current"),
+        nxt.isNull().alias("is_current"),
     )
 
 
