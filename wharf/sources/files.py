@@ -8,6 +8,8 @@ sizes and times come from the ``binaryFile`` source without reading content.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,6 @@ LANDING_DATASET = r"^landing/([^/]+)/"
 
 
 def _strip_scheme(path: str) -> str:
-    import re
-
     return re.sub(SCHEME, "", path).rstrip("/")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators.conform import SALES_COLUMNS, conformed_value
-from wharf.sources.files import SCHEME
+from wharf.sources.files import relative_path
 
 SALES_SCHEMA = ", ".join(f"`{c}` string" for c in SALES_COLUMNS)
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
@@ -37,11 +37,8 @@ def sales_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: in
 
 
 def relative_to(path: F.Column, root: str) -> F.Column:
-    bare = F.regexp_replace(path, SCHEME, "")
-    import re
-
-    prefix = re.sub(SCHEME, "", root).rstrip("/") + "/"
-    return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
+    """``path`` relative to ``root`` (the inbox), whatever URI scheme either carries."""
+    return relative_path(path, root)
 
 
 def with_line_numbers(batch: DataFrame) -> DataFrame:
