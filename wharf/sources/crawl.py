@@ -11,15 +11,17 @@ sub-folder a file sits in.
 
 from __future__ import annotations
 
+import math
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.functions.cells import is_number_text
+from wharf.functions.cells import DECIMAL_NUMBER
 from wharf.functions.schema import BIGINT, DOUBLE, STRING, type_counts
 from wharf.sources.csv import Dialect, read_csv
-from wharf.sources.files import csv_files, list_files
+from wharf.sources.files import SCHEME, csv_files, list_files
 
 PARTITION_COLUMN = "partition_0"
 BOM = "﻿"
@@ -38,54 +40,86 @@ class CrawledTable:
         return ", ".join(f"`{n}` {t}" for n, t in self.columns)
 
 
-def first_record(spark: SparkSession, path: str, dialect: Dialect = Dialect(header=False)) -> list[str | None] | None:
-    """Cells of the first CSV record of one file (a single-file read keeps record order)."""
+def first_record(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> list[str] | None:
+    """Cells of the first CSV record of one file.
+
+    A single-file read keeps record order, and ``first()`` stops the task
+    after one record, so only the head of the file is parsed.
+    """
     row = read_csv(spark, path, Dialect(**{**dialect.__dict__, "header": False})).first()
-    return None if row is None else list(row)
+    if row is None:
+        return None
+    cells = list(row)
+    if cells and isinstance(cells[0], str) and cells[0].startswith(BOM):
+        cells[0] = cells[0][len(BOM):]
+    return cells
 
 
-def crawl_folder(spark: SparkSession, name: str, folder: str, files: list[str],
-                 dialect: Dialect = Dialect()) -> CrawledTable | None:
-    """Infer one folder's table from its ``.csv`` files (full paths, in path order)."""
-    first = None
-    for path in files:
-        first = first_record(spark, path, dialect)
-        if first is not None:
-            break
-    if first is None:
-        return None
-    if first and isinstance(first[0], str) and first[0].startswith(BOM):
-        first[0] = first[0][len(BOM):]
-    width = len(first)
+def crawl_folders(spark: SparkSession, folders: dict[str, tuple[str, list[str]]],
+                  dialect: Dialect = Dialect()) -> list[CrawledTable]:
+    """Infer tables for several folders: ``{name: (folder, [full paths in path order])}``.
+
+    The first record of each folder's first non-empty file is read from the
+    head of that file; then a single job reads every file of every folder
+    (first record of each file left out) and counts, per folder and column,
+    cells that are not integers and not numbers.  The driver receives only
+    those first records and counts.
+    """
+    chosen = {}
+    for name, (_, files) in folders.items():
+        for path in files:
+            first = first_record(spark, path, dialect)
+            if first:
+                chosen[name] = first
+                break
+    if not chosen:
+        return []
+    width = max(len(c) for c in chosen.values())
     cols = [f"_c{i}" for i in range(width)]
     schema = ", ".join(f"`{c}` string" for c in cols)
+    files = [f for name, (_, fs) in folders.items() if name in chosen for f in fs]
     body = read_csv(spark, files, Dialect(**{**dialect.__dict__, "header": True}), schema=schema)
-    body = body.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
-    counts = body.agg(*type_counts(body, cols)).first()
-    types = []
-    for i in range(width):
-        n, nb, nd = counts[f"n_{i}"], counts[f"nb_{i}"], counts[f"nd_{i}"]
-        types.append(STRING if n == 0 else BIGINT if nb == 0 else DOUBLE if nd == 0 else STRING)
-    probe = spark.createDataFrame([tuple(first)], schema).select(
-        *[is_number_text(F.col(c)).alias(c) for c in cols]).first()
-    has_header = any(t in (BIGINT, DOUBLE) and not probe[i] for i, t in enumerate(types))
-    names = [(first[i] or f"col{i}").lower() if has_header else f"col{i}" for i in range(width)]
-    return CrawledTable(name, folder, has_header, list(zip(names, types)) + [(PARTITION_COLUMN, STRING)])
+    bare = F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "")
+    folder_of = F.coalesce(*[
+        F.when(bare.startswith(re.sub(SCHEME, "", folders[name][0]).rstrip("/") + "/"), F.lit(name)) for name in chosen
+    ])
+    body = body.select(folder_of.alias("_folder"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
+    counts = {r["_folder"]: r for r in body.groupBy("_folder").agg(*type_counts(body, cols)).collect()}
+    tables = []
+    for name, first in chosen.items():
+        r = counts.get(name)
+        types = []
+        for i in range(len(first)):
+            n, nb, nd = (r[f"n_{i}"], r[f"nb_{i}"], r[f"nd_{i}"]) if r is not None else (0, 0, 0)
+            types.append(STRING if n == 0 else BIGINT if nb == 0 else DOUBLE if nd == 0 else STRING)
+        has_header = any(t in (BIGINT, DOUBLE) and not _is_number(first[i]) for i, t in enumerate(types))
+        names = [(first[i] or f"col{i}").lower() if has_header else f"col{i}" for i in range(len(first))]
+        tables.append(CrawledTable(name, folders[name][0], has_header, list(zip(names, types)) + [(PARTITION_COLUMN, STRING)]))
+    return tables
+
+
+def _is_number(cell: str | None) -> bool:
+    """The number test of ``wharf.functions.cells.is_number_text`` for one driver-side cell."""
+    if cell is None or not re.fullmatch(DECIMAL_NUMBER, cell):
+        return False
+    return math.isfinite(float(cell))
+
+
+def crawl_folder(spark: SparkSession, name: str, folder: str, files: list[str],
+                 dialect: Dialect = Dialect()) -> CrawledTable | None:
+    """Infer one folder's table from its ``.csv`` files (full paths, in path order)."""
+    tables = crawl_folders(spark, {name: (folder, files)}, dialect)
+    return tables[0] if tables else None
 
 
 def crawl(spark: SparkSession, root: str, dialect: Dialect = Dialect()) -> list[CrawledTable]:
     """Crawl every dataset folder under ``{root}/landing`` (a fresh crawl on every call)."""
     manifest = csv_files(list_files(spark, root)).where(F.col("dataset").isNotNull())
     rows = manifest.select("dataset", "path", "full_path").orderBy("dataset", "path").collect()
-    by_folder: dict[str, list[str]] = {}
+    folders: dict[str, tuple[str, list[str]]] = {}
     for r in rows:
-        by_folder.setdefault(r.dataset, []).append(r.full_path)
-    tables = []
-    for name, files in by_folder.items():
-        t = crawl_folder(spark, name, f"{root.rstrip('/')}/landing/{name}", files, dialect)
-        if t is not None:
-            tables.append(t)
-    return tables
+        folders.setdefault(r.dataset, (f"{root.rstrip('/')}/landing/{r.dataset}", []))[1].append(r.full_path)
+    return crawl_folders(spark, folders, dialect)
 
 
 def crawl_report(spark: SparkSession, tables: list[CrawledTable]) -> DataFrame:
