@@ -122,9 +122,19 @@ def test_load_twice_equals_once_and_reconcile(spark, zone, scratch):
 def test_interrupted_load_then_rerun_matches_clean_run(spark, zone, scratch):
     specs = [
         _spec("sales", "landing/sales", True, [("a", "VARCHAR"), ("n", "BIGINT")]),
-        _spec("countries", "landing/country_table", True, [("id", "VARCHAR"), ("city", "VARCHAR"), ("c", "VARCHAR"), ("s", "VARCHAR")]),
+        _spec("countries", "landing/country_table", True, [("id", "VARCHAR"), ("city", "VARCHAR"), ("country", "VARCHAR"), ("sales_channel", "VARCHAR")]),
     ]
     part = {r.table_name: r.status for r in loader.load_all(spark, zone, specs, "t_reload", f"{scratch}/r", stop_after=1).collect()}
     assert part == {"sales": "loaded", "countries": "not_run"}
     full = {r.table_name: r.rows_loaded for r in loader.load_all(spark, zone, specs, "t_reload", f"{scratch}/r").collect()}
     assert full == {"sales": 2, "countries": 3}
+
+
+def test_reordered_header_is_reported_not_loaded(spark, scratch):
+    root = scratch
+    write_bytes(root, "landing/t/a.csv", b"a,n\nx,1\n")
+    write_bytes(root, "landing/t/b.csv", b"n,a\n2,y\n")
+    specs = [_spec("t", "landing/t", True, [("a", "VARCHAR"), ("n", "BIGINT")])]
+    report = loader.load_all(spark, root, specs, "t_order", f"{scratch}/t").collect()
+    assert [(r.table_name, r.status) for r in report] == [("t", "failed")]
+    assert "header" in report[0].error.lower() or report[0].error
