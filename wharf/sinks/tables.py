@@ -87,20 +87,6 @@ def jdbc_row_count(spark: SparkSession, table: str, url: str, properties: dict[s
     return int(reader.load().first()[0])
 
 
-def stage_csv(df: DataFrame, folder: str, partition_col: str | None = None) -> str:
-    """Write records as CSV with a header under ``folder``, one sub-folder per partition value.
-
-    Nulls are written unquoted-empty and empty strings as ``""`` so a read-back
-    tells them apart; quotes, commas and newlines survive because every
-    special field is quoted and quotes are doubled.
-    """
-    writer = df.write.mode("overwrite").options(header="true", escape='"', quote='"', emptyValue='""')
-    if partition_col:
-        writer = writer.partitionBy(partition_col)
-    writer.csv(folder)
-    return folder
-
-
 def copy_files(spark: SparkSession, pairs: DataFrame) -> int:
     """Copy files (``src``, ``dst`` full paths) in Spark tasks, streaming bytes; returns files copied.
 

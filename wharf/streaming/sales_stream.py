@@ -29,10 +29,15 @@ def sales_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: in
     reader = spark.readStream.schema(SALES_SCHEMA).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # The modification time is an instant; as a zone-less landing time it is
+    # read on the UTC clock, whatever the session's zone.
+    session_zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    landed = F.convert_timezone(
+        F.lit(session_zone), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
     return reader.csv(inbox).select(
         *SALES_COLUMNS,
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_time"),
+        landed.alias("file_time"),
     )
 
 
@@ -59,6 +64,8 @@ def run_incremental_ingest(spark: SparkSession, inbox: str, target: str, checkpo
     """Load files in ``inbox`` not loaded before into ``target`` (Parquet, one folder per batch).
 
     Runs until every file now present is loaded (``availableNow``), then stops.
+    ``target`` holds only this job's batch folders; a replayed batch replaces
+    its own folder.
     ``after_batch_written`` is called after a batch's rows are written and
     before the batch commits; an exception there leaves the batch to be
     replayed on the next run.
