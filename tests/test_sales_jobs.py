@@ -1,4 +1,4 @@
-"""Sales jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Sales jobs against their expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 import decimal
 
@@ -50,7 +50,7 @@ def duck(tables_dir):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, duck, tables_dir, name):
+def test_job_matches_expected_sql(spark, duck, tables_dir, name):
     expected = _sorted(duck.execute(ORACLES[name]).fetchall())
     got = _sorted(JOBS[name](spark, tables_dir).collect())
     assert got == expected

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for every job whose result plain SQL can state."""
+"""Expected-result SQL (DuckDB dialect) for every job whose result plain SQL can state."""
 
 from wharf.plans.sales_sql import ORACLES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales jobs, over the raw ``salesdata`` table.
+"""Expected-result SQL (DuckDB dialect) for the sales jobs, over the raw ``salesdata`` table.
 
 Each constant states in plain SQL what one job in ``sales_jobs`` returns; the
 tests run both and compare.  The typed-sales subquery is built from the same
