@@ -13,7 +13,7 @@ def test_merge_in_batches_equals_one_merge(spark, tables_dir, scratch):
     files = sorted(r[0] for r in conformed.select("source_file").distinct().collect())
     spark.sql("CREATE DATABASE IF NOT EXISTS t_upsert")
     for f in reversed(files):  # newest files first: order must not matter
-        merge_into_table(spark, "t_upsert.lines", conformed.where(F.col("source_file") == f), scratch)
+        merge_into_table(spark, "t_upsert.lines", conformed.where(F.col("source_file") == f), scratch, buckets=4)
     assert rows(upsert_view(spark.table("t_upsert.lines"))) == once
 
 

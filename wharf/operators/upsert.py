@@ -12,7 +12,7 @@ over a total order, merging in any batch size or order gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -62,26 +62,64 @@ def upsert_view(current: DataFrame) -> DataFrame:
     return current.select(*UPSERT_COLUMNS)
 
 
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, location_root: str) -> DataFrame:
+def _version(side: str) -> Column:
+    return F.struct(*[F.col(f"{side}.{c}") for c in VERSION_ORDER])
+
+
+def _newer(t_version: Column, u_version: Column) -> Column:
+    """True where the update's version sorts after the target's (or there is no target row)."""
+    return t_version.isNull() | (u_version.isNotNull() & (u_version > t_version))
+
+
+def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, location_root: str,
+                     buckets: int | None = None) -> DataFrame:
     """Merge ``updates`` (conformed records) into catalog table ``table`` by device key.
 
-    Parquet has no row-level update, so the merge writes the new version of the
-    table to a fresh folder and then points the catalog entry at it; readers
-    see either the old or the new version, never a half-written one.  The first
-    merge creates the table.
+    The table is stored bucketed and sorted by device key, so a merge
+    shuffles only the incoming batch (collapsed to its latest versions) into
+    the table's buckets and full-outer-joins it with the table in place; the
+    stored rows are scanned but never re-shuffled.  The winner of each key is
+    the later version, so merging batches in any size or order gives the same
+    table.  Parquet has no row-level update: the new version is written to a
+    fresh folder as its own table and then takes the old name, so readers see
+    the old or the new table, never a half-written one.
     """
     import uuid
 
+    if buckets is None:
+        # The first merge fixes the bucket count; the session's shuffle width
+        # makes later joins line up with it.
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    incoming = latest_versions(updates)
     if spark.catalog.tableExists(table):
         current = spark.table(table)
-        merged = latest_versions(current.unionByName(updates.select(*current.columns)))
+        value_cols = [c for c in current.columns if c not in DEVICE_KEY]
+        incoming = incoming.select(*DEVICE_KEY, *value_cols)
+        t, u = current.alias("t"), incoming.alias("u")
+        take_u = _newer(
+            F.when(F.col("t.sales_order_id").isNotNull(), _version("t")),
+            F.when(F.col("u.sales_order_id").isNotNull(), _version("u")),
+        )
+        joined = t.join(u, [F.col(f"t.{k}") == F.col(f"u.{k}") for k in DEVICE_KEY], "full_outer")
+        merged = joined.select(
+            *[F.coalesce(F.col(f"t.{k}"), F.col(f"u.{k}")).alias(k) for k in DEVICE_KEY],
+            *[F.when(take_u, F.col(f"u.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in value_cols],
+        )
     else:
-        merged = latest_versions(updates)
-    location = f"{location_root.rstrip('/')}/{table.replace('`', '').replace('.', '_')}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("error").parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
-    return spark.table(table)
+        merged = incoming.repartition(buckets, *DEVICE_KEY)
+    db, name = _split_name(table)
+    version_name = f"{name}__{uuid.uuid4().hex[:12]}"
+    location = f"{location_root.rstrip('/')}/{db}_{version_name}"
+    (merged.write.mode("errorifexists").bucketBy(buckets, *DEVICE_KEY).sortBy(*DEVICE_KEY)
+     .option("path", location).saveAsTable(f"`{db}`.`{version_name}`"))
+    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
+    spark.sql(f"ALTER TABLE `{db}`.`{version_name}` RENAME TO `{db}`.`{name}`")
+    return spark.table(f"`{db}`.`{name}`")
+
+
+def _split_name(table: str) -> tuple[str, str]:
+    parts = [p.strip("`") for p in table.split(".")]
+    return (parts[0], parts[1]) if len(parts) == 2 else ("default", parts[0])
 
 
 # Versions of one key inside one file are first reduced in chunks of this many lines.
