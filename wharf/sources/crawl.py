@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ def first_record(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -
     A single-file read keeps record order, and ``first()`` stops the task
     after one record, so only the head of the file is parsed.
     """
-    row = read_csv(spark, path, Dialect(**{**dialect.__dict__, "header": False})).first()
+    row = read_csv(spark, path, replace(dialect, header=False)).first()
     if row is None:
         return None
     cells = list(row)
@@ -78,7 +78,7 @@ def crawl_folders(spark: SparkSession, folders: dict[str, tuple[str, list[str]]]
     cols = [f"_c{i}" for i in range(width)]
     schema = ", ".join(f"`{c}` string" for c in cols)
     files = [f for name, (_, fs) in folders.items() if name in chosen for f in fs]
-    body = read_csv(spark, files, Dialect(**{**dialect.__dict__, "header": True}), schema=schema)
+    body = read_csv(spark, files, replace(dialect, header=True), schema=schema)
     bare = F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "")
     folder_of = F.coalesce(*[
         F.when(bare.startswith(re.sub(SCHEME, "", folders[name][0]).rstrip("/") + "/"), F.lit(name)) for name in chosen

@@ -7,10 +7,9 @@ Cells stay strings (no ``inferSchema``); typing is a separate, explicit step.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -58,12 +57,7 @@ def read_headerless(spark: SparkSession, paths: str | list[str], n_columns: int
     """
     if n_columns is not None:
         schema = ", ".join(f"`_c{i}` string" for i in range(n_columns))
-        df = read_csv(spark, paths, Dialect(**{**dialect.__dict__, "header": False}), schema=schema)
+        df = read_csv(spark, paths, replace(dialect, header=False), schema=schema)
     else:
-        df = read_csv(spark, paths, Dialect(**{**dialect.__dict__, "header": False}))
+        df = read_csv(spark, paths, replace(dialect, header=False))
     return df.toDF(*[f"col{i}" for i in range(len(df.columns))])
-
-
-def with_source_path(df: DataFrame) -> DataFrame:
-    """Add the file each row was read from, as ``source_path``."""
-    return df.withColumn("source_path", F.col("_metadata.file_path"))
