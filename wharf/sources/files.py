@@ -102,33 +102,33 @@ def record_counts(spark: SparkSession, files: DataFrame, header: bool = True) ->
     )
 
 
-def _read_first_lines(batches):
-    """For each (full_path) row, the bytes up to the first LF, decoded as UTF-8."""
-    import pandas as pd
-    from pyarrow import fs as pafs
-
-    chunk = 1 << 16
-    for pdf in batches:
-        out = []
-        for path in pdf["full_path"]:
-            filesystem, inner = pafs.FileSystem.from_uri(path)
-            head = b""
-            with filesystem.open_input_stream(inner) as stream:
-                while b"\n" not in head:
-                    block = stream.read(chunk)
-                    if not block:
-                        break
-                    head += block
-            line = head.split(b"\n", 1)[0]
-            out.append(line.decode("utf-8", errors="replace").removesuffix("\r") if head else None)
-        yield pd.DataFrame({"full_path": pdf["full_path"], "first_line": out})
-
-
 def first_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     """The first physical line of each file (CR/LF removed) as ``first_line``; null for an empty file.
 
     Each task opens its files and reads only up to the first line break, so
     the cost is one small read per file however large the files are.
     """
+    # Defined here so that tasks receive it by value and need only pandas and pyarrow.
+    def _read_first_lines(batches):
+        """For each (full_path) row, the bytes up to the first LF, decoded as UTF-8."""
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        chunk = 1 << 16
+        for pdf in batches:
+            out = []
+            for path in pdf["full_path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                head = b""
+                with filesystem.open_input_stream(inner) as stream:
+                    while b"\n" not in head:
+                        block = stream.read(chunk)
+                        if not block:
+                            break
+                        head += block
+                line = head.split(b"\n", 1)[0]
+                out.append(line.decode("utf-8", errors="replace").removesuffix("\r") if head else None)
+            yield pd.DataFrame({"full_path": pdf["full_path"], "first_line": out})
+
     heads = files.select("full_path").mapInPandas(_read_first_lines, "full_path string, first_line string")
     return files.join(heads, "full_path", "left").select("path", "first_line")
