@@ -16,6 +16,7 @@ JOBS = {
     "return_rate_by_sku": sales_jobs.return_rates,
     "revenue_cube": sales_jobs.revenue_cube,
     "device_status_history": sales_jobs.device_status_history,
+    "status_transitions": sales_jobs.status_moves,
     "hot_key_share": sales_jobs.customer_skew,
     "sku_dimension": sales_jobs.sku_dimension,
     "late_arrivals": sales_jobs.late_arrivals,

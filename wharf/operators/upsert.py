@@ -126,13 +126,8 @@ def _split_name(table: str) -> tuple[str, str]:
 HISTORY_CHUNK_LINES = 65536
 
 
-def status_history(conformed: DataFrame) -> DataFrame:
-    """One period per status change of each device line, oldest first.
-
-    Versions are ordered as the merge orders them.  Runs of consecutive
-    versions with the same status (null equal to null) form one period, which
-    starts at the ``file_time`` of its first version and ends where the next
-    period starts.
+def _period_starts(conformed: DataFrame) -> DataFrame:
+    """Versions that start a status period, with the version order and the previous period's status.
 
     A device line restated very many times must not land in one task, so the
     work is done in two passes.  Within a file, versions are ordered by
@@ -152,10 +147,24 @@ def status_history(conformed: DataFrame) -> DataFrame:
         ((F.row_number().over(in_chunk) == 1) | ~F.lag("status").over(in_chunk).eqNullSafe(F.col("status"))).alias("_keep"),
     ).where("_keep")
     w = Window.partitionBy(*DEVICE_KEY).orderBy(*[F.col(c) for c in VERSION_ORDER])
-    starts = kept.select(
-        *DEVICE_KEY, "status", *VERSION_ORDER,
-        ((F.row_number().over(w) == 1) | ~F.lag("status").over(w).eqNullSafe(F.col("status"))).alias("_start"),
-    ).where("_start")
+    first = F.row_number().over(w) == 1
+    prev = F.lag("status").over(w)
+    return kept.select(
+        *DEVICE_KEY, "status", *VERSION_ORDER, first.alias("is_first"), prev.alias("prev_status"),
+        (first | ~prev.eqNullSafe(F.col("status"))).alias("_start"),
+    ).where("_start").drop("_start")
+
+
+def status_history(conformed: DataFrame) -> DataFrame:
+    """One period per status change of each device line, oldest first.
+
+    Versions are ordered as the merge orders them.  Runs of consecutive
+    versions with the same status (null equal to null) form one period, which
+    starts at the ``file_time`` of its first version and ends where the next
+    period starts.  See ``_period_starts`` for how a hot key stays spread.
+    """
+    starts = _period_starts(conformed)
+    w = Window.partitionBy(*DEVICE_KEY).orderBy(*[F.col(c) for c in VERSION_ORDER])
     nxt = F.lead("file_time").over(w)
     return starts.select(
         *DEVICE_KEY,
@@ -166,4 +175,15 @@ def status_history(conformed: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["DEVICE_KEY", "SALES_COLUMNS", "latest_versions", "merge_into_table", "status_history", "upsert_view"]
+def status_transitions(conformed: DataFrame) -> DataFrame:
+    """How often restatements move a device line from one status to another (null is a status too)."""
+    return (
+        _period_starts(conformed)
+        .where(~F.col("is_first"))
+        .groupBy(F.col("prev_status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("transitions"), F.count_distinct(*DEVICE_KEY).alias("lines"))
+    )
+
+
+__all__ = ["DEVICE_KEY", "SALES_COLUMNS", "latest_versions", "merge_into_table", "status_history", "status_transitions",
+           "upsert_view"]

@@ -45,6 +45,17 @@ def manifest(spark: SparkSession, root: str) -> DataFrame:
     return csv_files(list_files(spark, root)).select("path", "dataset", "bytes")
 
 
+def landing_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset folder: CSV files, bytes, and the oldest and newest landing time (UTC clock)."""
+    files = csv_files(list_files(spark, root)).where(F.col("dataset").isNotNull())
+    zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    landed = F.convert_timezone(F.lit(zone), F.lit("UTC"), F.col("modified_at").cast("timestamp_ntz"))
+    return files.groupBy("dataset").agg(
+        F.count("*").alias("files"), F.sum("bytes").alias("bytes"),
+        F.min(landed).alias("oldest"), F.max(landed).alias("newest"),
+    )
+
+
 def customer_records(spark: SparkSession, root: str) -> DataFrame:
     """Customer files parsed with their header: ``id`` and ``customer_name`` exactly as written."""
     return read_dataset(spark, root, CUSTOMER_FOLDER, layout=CUSTOMER_LAYOUT)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wharf.functions.schema import declared_columns
 from wharf.operators import quality, sales_reports
 from wharf.operators.conform import SALES_COLUMNS, conform_sales
-from wharf.operators.upsert import latest_versions, merge_into_table, status_history, upsert_view
+from wharf.operators.upsert import latest_versions, merge_into_table, status_history, status_transitions, upsert_view
 from wharf.session import new_work_dir
 from wharf.tables import read_table
 
@@ -63,6 +63,11 @@ def device_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_history(conformed_sales(spark, tables_dir))
 
 
+def status_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of status changes between consecutive versions of device lines (from, to)."""
+    return status_transitions(conformed_sales(spark, tables_dir))
+
+
 def customer_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.hot_key_share(conformed_sales(spark, tables_dir))
 

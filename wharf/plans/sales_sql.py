@@ -103,6 +103,23 @@ SELECT sales_order_id, serial, file_time AS valid_from,
 FROM p WINDOW w2 AS (PARTITION BY sales_order_id, serial ORDER BY file_time, source_file, line_no)
 """
 
+STATUS_TRANSITIONS = f"""
+WITH v AS (
+  SELECT sales_order_id, serial, status, file_time, source_file, line_no,
+         lag(status) OVER w AS prev_status, row_number() OVER w AS rn
+  FROM ({CONFORMED_SALES}) c
+  WHERE sales_order_id IS NOT NULL AND serial IS NOT NULL
+  WINDOW w AS (PARTITION BY sales_order_id, serial ORDER BY file_time, source_file, line_no)
+), p AS (
+  SELECT * FROM v WHERE rn = 1 OR prev_status IS DISTINCT FROM status
+), t AS (
+  SELECT sales_order_id, serial, lag(status) OVER w2 AS from_status, status AS to_status, row_number() OVER w2 AS prn
+  FROM p WINDOW w2 AS (PARTITION BY sales_order_id, serial ORDER BY file_time, source_file, line_no)
+)
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT (sales_order_id, serial)) AS lines
+FROM t WHERE prn > 1 GROUP BY 1, 2
+"""
+
 HOT_KEY_SHARE = f"""
 SELECT customer_id, count(*) AS rows, count(*) / (SELECT count(*) FROM salesdata) AS share
 FROM ({CONFORMED_SALES}) c GROUP BY customer_id
@@ -243,6 +260,7 @@ ORACLES: dict[str, str] = {
     "return_rate_by_sku": RETURN_RATE_BY_SKU,
     "revenue_cube": REVENUE_CUBE,
     "device_status_history": DEVICE_STATUS_HISTORY,
+    "status_transitions": STATUS_TRANSITIONS,
     "hot_key_share": HOT_KEY_SHARE,
     "sku_dimension": SKU_DIMENSION,
     "late_arrivals": LATE_ARRIVALS,

@@ -3,7 +3,7 @@
 Paths in results are relative to the landing root (``landing/<dataset>/...``),
 so reports do not depend on where the zone is mounted.  File listing uses
 Spark's own file index (``inputFiles``), which also sees zero-byte files;
-sizes and times come from the ``binaryFile`` source without reading content.
+sizes and times come from a stat of each file in Spark tasks, without reading content.
 """
 
 from __future__ import annotations
@@ -41,22 +41,32 @@ def file_name_of(path: Column) -> Column:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (any depth): ``path`` (relative), ``full_path``, ``bytes``, ``modified_at``.
 
-    Hidden files (names starting with ``_`` or ``.``) are skipped, as Spark's
-    file sources skip them.
+    Spark's file index lists the paths (zero-byte files included); sizes and
+    modification times come from Spark tasks that stat their share of the
+    files, so no file content is read.  Hidden files (names starting with
+    ``_`` or ``.``) are skipped, as Spark's file sources skip them.
     """
-    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    listed = spark.createDataFrame([(p,) for p in source.inputFiles()], "full_path string")
-    sizes = source.select(
-        F.regexp_replace("path", SCHEME, "").alias("bare"),
-        F.col("length").alias("bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    with_bare = listed.withColumn("bare", F.regexp_replace("full_path", SCHEME, ""))
-    return with_bare.join(sizes, "bare", "left").select(
-        relative_path(F.col("full_path"), root).alias("path"),
-        "full_path",
-        F.coalesce("bytes", F.lit(0)).cast("bigint").alias("bytes"),
-        "modified_at",
+
+    # Defined here so that tasks receive it by value and need only pandas and pyarrow.
+    def stat(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        for pdf in batches:
+            sizes, times = [], []
+            for path in pdf["full_path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                info = filesystem.get_file_info(inner)
+                sizes.append(info.size or 0)
+                times.append(info.mtime)
+            yield pd.DataFrame({"full_path": pdf["full_path"], "bytes": sizes,
+                                "modified_at": pd.to_datetime(pd.Series(times, dtype="object"), utc=True)})
+
+    paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).inputFiles()
+    listed = spark.createDataFrame([(p,) for p in paths], "full_path string")
+    meta = listed.mapInPandas(stat, "full_path string, bytes bigint, modified_at timestamp")
+    return meta.select(
+        relative_path(F.col("full_path"), root).alias("path"), "full_path", "bytes", "modified_at",
     )
 
 

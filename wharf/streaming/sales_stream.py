@@ -103,8 +103,8 @@ def loaded_sales(spark: SparkSession, target: str, checkpoint: str) -> DataFrame
 
 def _committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
     """Batch ids with a commit entry in the checkpoint (the file names of ``commits/``)."""
-    jvm_fs = spark.read.format("binaryFile").load(f"{checkpoint}/commits")
-    names = [p.rsplit("/", 1)[-1] for p in jvm_fs.inputFiles()]
+    commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits")
+    names = [p.rsplit("/", 1)[-1] for p in commits.inputFiles()]
     return sorted(int(n) for n in names if n.isdigit())
 
 
