@@ -59,7 +59,7 @@ def with_line_numbers(batch: DataFrame) -> DataFrame:
 
 
 def run_incremental_ingest(spark: SparkSession, inbox: str, target: str, checkpoint: str,
-                           max_files_per_trigger: int = 8,
+                           max_files_per_trigger: int = 32,
                            after_batch_written: Callable[[int], None] | None = None) -> None:
     """Load files in ``inbox`` not loaded before into ``target`` (Parquet, one folder per batch).
 
@@ -109,7 +109,7 @@ def _committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
 
 
 def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 8) -> None:
+                         max_files_per_trigger: int = 32) -> None:
     """Keep, over the whole stream, one row per distinct raw record: earliest landing and copies seen.
 
     A streaming aggregation keyed by the 19 raw cells holds per-record state
