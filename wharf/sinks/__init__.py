@@ -1 +1 @@
-"""sinks of wharf."""
+"""Writing targets: full-refresh Parquet tables, JDBC tables, staged CSV folders, file copies."""
