@@ -109,13 +109,15 @@ def _committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
 
 
 def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 32) -> None:
+                         max_files_per_trigger: int = 32, state_partitions: int | None = None) -> None:
     """Keep, over the whole stream, one row per distinct raw record: earliest landing and copies seen.
 
     A streaming aggregation keyed by the 19 raw cells holds per-record state
     (use the RocksDB state store at scale).  Each micro-batch emits only the
     records it changed (``update`` mode); they are written under their batch
     id, and ``distinct_records`` keeps the newest version of each record.
+    ``state_partitions`` sets how many state partitions a new checkpoint gets
+    (the session's shuffle width by default); a checkpoint keeps its count.
     """
     provider = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(provider, None) or "HDFSBacked" in spark.conf.get(provider):
@@ -134,16 +136,23 @@ def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    q = (
-        agg.writeStream.outputMode("update").foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    width = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(width)
+    if state_partitions:
+        spark.conf.set(width, str(state_partitions))
     try:
-        q.awaitTermination()
+        q = (
+            agg.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            q.awaitTermination()
+        finally:
+            q.stop()
     finally:
-        q.stop()
+        spark.conf.set(width, previous)
 
 
 def distinct_records(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
