@@ -5,7 +5,7 @@ Every file's first line is a header.  Each record is classified once as
 ``summary`` (its first cell is the registry's summary label), and all three
 outcomes are written in a single pass partitioned by outcome; the target,
 quarantine and summary tables are then registered over their partitions.
-An ``Observation`` counts the records read during that same pass, so the
+Two ``Observation``s count the records read and each outcome written during that same pass, so the
 check good + rejected + summary = read costs no extra scan.
 """
 
@@ -81,13 +81,15 @@ def clean_load(spark: SparkSession, root: str, specs: list[TargetSpec], database
         if not files:
             report.append((spec.table_name, 0, 0, 0))
             continue
-        obs = Observation(f"read_{spec.table_name}")
-        records = read_sources(spark, files, spec, header=True).observe(obs, F.count(F.lit(1)).alias("records"))
+        read_obs, out_obs = Observation(f"read_{spec.table_name}"), Observation(f"out_{spec.table_name}")
+        records = read_sources(spark, files, spec, header=True).observe(read_obs, F.count(F.lit(1)).alias("records"))
+        classified = classify(records, spec).observe(
+            out_obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in ("good", "reject", "summary")])
         location = f"{location_root.rstrip('/')}/{spec.table_name}-{uuid.uuid4().hex[:12]}"
-        classify(records, spec).write.partitionBy("outcome").parquet(location)
-        read = obs.get["records"]
-        counts = {r.outcome: r.n for r in spark.read.parquet(location).groupBy("outcome").agg(F.count("*").alias("n")).collect()}
-        good, bad, summ = counts.get("good", 0), counts.get("reject", 0), counts.get("summary", 0)
+        classified.write.partitionBy("outcome").parquet(location)
+        read = read_obs.get["records"]
+        written = out_obs.get
+        good, bad, summ = written["good"], written["reject"], written["summary"]
         if good + bad + summ != read:
             raise RuntimeError(f"{spec.table_name}: {good} good + {bad} rejected + {summ} summary != {read} read")
         _register(spark, database, spec, location)
