@@ -5,8 +5,9 @@ Every file's first line is a header.  Each record is classified once as
 ``summary`` (its first cell is the registry's summary label), and all three
 outcomes are written in a single pass partitioned by outcome; the target,
 quarantine and summary tables are then registered over their partitions.
-Two ``Observation``s count the records read and each outcome written during that same pass, so the
-check good + rejected + summary = read costs no extra scan.
+Two ``Observation``s count the records read and each outcome written during
+that same pass, so the check good + rejected + summary = read costs no extra
+scan.
 """
 
 from __future__ import annotations
