@@ -15,7 +15,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = F
     """
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        try:
+            cores = spark.sparkContext.defaultParallelism
+            splits = df.rdd.getNumPartitions()
+        except Exception:  # sessions without the RDD API (Spark Connect) read as planned
+            return df
+        if splits < cores:
             df = df.repartition(cores)
     return df
