@@ -234,7 +234,7 @@ FROM v JOIN d ON v.column_name = d.column_name GROUP BY v.column_name HAVING cou
 
 # Every failing check of a raw row, then the first by declared position (a date
 # check comes before the width check of the same column).
-_CHECKS = " UNION ALL ".join(
+_FAILED_CHECKS = " UNION ALL ".join(
     [f"SELECT source_file, line_no, '{c}' AS column_name, 'not_integer' AS reason, 0 AS k FROM salesdata "
      f"WHERE {c} IS NOT NULL AND ({_typed(c)}) IS NULL" for c in SALES_COLUMNS if c in BIGINTS]
     + [f"SELECT source_file, line_no, 'sales_date', 'bad_date', 0 FROM salesdata "
@@ -245,7 +245,7 @@ _CHECKS = " UNION ALL ".join(
 )
 
 QUARANTINED_SALES = f"""
-WITH f AS ({_CHECKS}),
+WITH f AS ({_FAILED_CHECKS}),
 p AS (SELECT DISTINCT column_name, position FROM target_columns WHERE table_name = 'salesdata'),
 r AS (SELECT f.*, row_number() OVER (PARTITION BY source_file, line_no ORDER BY p.position, f.k) AS rn
       FROM f JOIN p USING (column_name))
