@@ -90,11 +90,13 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, locati
         # The first merge fixes the bucket count; the session's shuffle width
         # makes later joins line up with it.
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    incoming = latest_versions(updates)
     if spark.catalog.tableExists(table):
         current = spark.table(table)
+        buckets = _bucket_count(spark, table) or buckets
         value_cols = [c for c in current.columns if c not in DEVICE_KEY]
-        incoming = incoming.select(*DEVICE_KEY, *value_cols)
+        # Partitioned exactly like the stored buckets, so the join below reads
+        # the stored table in place whatever the session's shuffle width.
+        incoming = latest_versions(updates.repartition(buckets, *DEVICE_KEY)).select(*DEVICE_KEY, *value_cols)
         t, u = current.alias("t"), incoming.alias("u")
         take_u = _newer(
             F.when(F.col("t.sales_order_id").isNotNull(), _version("t")),
@@ -106,7 +108,7 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, locati
             *[F.when(take_u, F.col(f"u.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in value_cols],
         )
     else:
-        merged = incoming.repartition(buckets, *DEVICE_KEY)
+        merged = latest_versions(updates).repartition(buckets, *DEVICE_KEY)
     db, name = _split_name(table)
     version_name = f"{name}__{uuid.uuid4().hex[:12]}"
     location = f"{location_root.rstrip('/')}/{db}_{version_name}"
@@ -117,6 +119,14 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, locati
     return spark.table(f"`{db}`.`{name}`")
 
 
+def _bucket_count(spark: SparkSession, table: str) -> int | None:
+    """The table's bucket count from the catalog, or None when it is not bucketed."""
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if r.col_name == "Num Buckets":
+            return int(r.data_type)
+    return None
+
+
 def _split_name(table: str) -> tuple[str, str]:
     parts = [p.strip("`") for p in table.split(".")]
     return (parts[0], parts[1]) if len(parts) == 2 else ("default", parts[0])
