@@ -64,7 +64,12 @@ def test_approximate_profiles_are_within_tolerance(spark, duck, tables_dir):
         assert n == nn
         assert abs(est - exact) <= 0.05 * exact + 1
     monthly = {r.sale_month: (r.rows, r.customers) for r in sales_jobs.monthly_customers_approx(spark, tables_dir).collect()}
-    assert monthly
+    exact = {m: (n, d) for m, n, d in duck.execute(
+        f"SELECT date_trunc('month', sales_date)::DATE, count(*), count(DISTINCT customer_id) FROM ({ORACLES['conform_salesdata']}) "
+        "WHERE customer_id IS NOT NULL AND sales_date IS NOT NULL GROUP BY 1").fetchall()}
+    assert set(monthly) == set(exact)
+    for m, (n, d) in exact.items():
+        assert monthly[m][0] == n and abs(monthly[m][1] - d) <= 0.05 * d
 
 
 def test_price_quartiles_rank_error(spark, duck, tables_dir):
