@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -31,14 +32,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a fresh folder is made
-    and set as the checkpoint directory, so later ``checkpoint()`` calls and
-    written work tables land in the same place.
+    A session on a ``local`` master without one gets a fresh temporary folder,
+    so later ``checkpoint()`` calls and written work tables land in the same
+    place. On a cluster a machine-local folder would scatter those tables over
+    the executors' disks, so a missing setting raises there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder (master is {master!r})")
         root = tempfile.mkdtemp(prefix="wharf-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
