@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import near_dedup
+from wharf.llm import bpe, near_dedup
 from wharf.tables import read_table
 
 
@@ -13,3 +13,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate component of every document."""
     found = near_dedup.near_duplicates(spark, read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def encoding_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count, and digests of the ids and of the decoded text, for every document."""
+    return bpe.encoding_digests(read_table(spark, tables_dir, "documents"), bpe.vocabulary())
