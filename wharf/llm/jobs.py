@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import bpe, near_dedup
+from wharf.llm import bpe, near_dedup, quality_rules, token_store
 from wharf.tables import read_table
 
 
@@ -18,3 +18,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoding_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, and digests of the ids and of the decoded text, for every document."""
     return bpe.encoding_digests(read_table(spark, tables_dir, "documents"), bpe.vocabulary())
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, length and checksum of every document's ids, read back from compressed token files."""
+    return token_store.store_tokens(spark, read_table(spark, tables_dir, "documents"), bpe.vocabulary())
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text statistics of every document and whether the base and the learned rules keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality_rules.judge(docs, quality_rules.fit(docs, read_table(spark, tables_dir, "labels")))
