@@ -38,6 +38,7 @@ BASE_FAILED = "n_words < 10 or 100 * n_repeat_words > 20 * n_words"
 FIT_ROWS = 8_000
 MAX_RULES = 12
 LEAST_PRECISION = 0.9
+LEAST_COVERED = 5
 
 
 def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
@@ -48,12 +49,12 @@ def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
     codes = np.fromiter((index.setdefault(w, len(index)) for w in words), np.int64, len(words))
     runs = codes
     for k in range(1, window):
-        runs, size = runs[:-1] * len(index) + codes[k:], 0
-        if k < window - 1 and len(index) * (int(runs.max()) + 1) < 1 << 62:
-            continue  # still exact without renumbering
-        _, runs, size = np.unique(runs, return_inverse=True, return_counts=True)
+        if (int(runs.max()) + 1) * len(index) >= 1 << 62:  # number the runs anew before they outgrow 64 bits
+            runs = np.unique(runs, return_inverse=True)[1]
+        runs = runs[:-1] * len(index) + codes[k:]
+    _, runs, uses = np.unique(runs, return_inverse=True, return_counts=True)
     inside = np.zeros(len(words) + 1, np.int64)
-    twice = np.flatnonzero(size[runs] > 1)
+    twice = np.flatnonzero(uses[runs] > 1)
     np.add.at(inside, twice, 1)
     np.add.at(inside, twice + window, -1)
     return int((np.cumsum(inside) > 0).sum())
@@ -127,7 +128,7 @@ def prune(rule: Rule, table: dict[str, np.ndarray], poor: np.ndarray) -> tuple[R
     best, worth, precision = (), -1.0, 0.0
     for size in range(1, len(rule) + 1):
         hit = poor[covers(rule[:size], table)]
-        if len(hit) and (hit.sum() - (~hit).sum()) / len(hit) > worth:
+        if len(hit) >= LEAST_COVERED and (hit.sum() - (~hit).sum()) / len(hit) > worth:
             best, worth, precision = rule[:size], (hit.sum() - (~hit).sum()) / len(hit), float(hit.mean())
     return best, precision
 
@@ -165,11 +166,9 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def accepted(rules: list[Rule]) -> Column:
-    """The rules as one conditional expression over the statistics columns: false for the first rule that fits."""
-    out = F
-    for rule in rules:
-        out = out.when(F.expr(" and ".join(f"({c.sql()})" for c in rule)), F.lit(False))
-    return out.otherwise(F.lit(True)) if rules else F.lit(True)
+    """The rules as one conditional expression over the statistics columns: false at the first rule that fits."""
+    cases = " ".join(f"when {' and '.join(c.sql() for c in rule)} then false" for rule in rules)
+    return F.expr(f"case {cases} else true end" if rules else "true")
 
 
 def judge(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
