@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import bpe, near_dedup, quality_rules, token_store
+from wharf.llm import bpe, language, near_dedup, quality_rules, token_store, toxicity
 from wharf.tables import read_table
 
 
@@ -29,3 +29,22 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text statistics of every document and whether the base and the learned rules keep it."""
     docs = read_table(spark, tables_dir, "documents")
     return quality_rules.judge(docs, quality_rules.fit(docs, read_table(spark, tables_dir, "labels")))
+
+
+def _held_out(id_col: str = "doc_id") -> Column:
+    """A third of the documents, by a checksum of the id, that no classifier learns from; rows without id aren't in it."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labelled documents outside the held-out third."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~_held_out()))
+    return toxicity.score(docs, model, ["doc_id"]).select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from documents outside the held-out third."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = language.identify(docs, language.fit(docs.where(~_held_out())), ["doc_id"])
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
