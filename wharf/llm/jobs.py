@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import bpe, language, near_dedup, quality_rules, token_store, toxicity
+from wharf.llm import bpe, language, mixing, near_dedup, quality_rules, token_store, toxicity
 from wharf.tables import read_table
 
 
@@ -48,3 +48,9 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     found = language.identify(docs, language.fit(docs.where(~_held_out())), ["doc_id"])
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the mix takes from every document, beside the size and the target of its source."""
+    return mixing.plan_mix(spark, read_table(spark, tables_dir, "documents")) \
+        .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
