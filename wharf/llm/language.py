@@ -22,6 +22,7 @@ from wharf.llm.text import by_size, map_texts
 
 ORDER = 3
 TRAIN_DOCUMENTS = 500
+PARTS = 64
 UNKNOWN = "und"
 STEP_CHARS = 500_000
 LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -156,10 +157,14 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     Rows without id, text or language teach nothing. A table without any gives a
     model that answers ``und``.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    order = [F.xxhash64("id"), F.col("id")]
+    part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PARTS))  # so that no task ranks all rows of a language
     named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     picked = named.where("id is not null and lang is not null").select("id", "lang") \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("id", "lang").distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))) \
+        .where(F.col("place") <= per_language) \
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order))) \
+        .where(F.col("place") <= per_language).select("id", "lang").distinct()
 
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
         found = [np.unique(grams(plain(t)), return_counts=True) for t in pdf["text"]]
