@@ -4,7 +4,8 @@ Every document of a source is expected equally often in the mix: the source's
 target over its size. Running along the source's documents, these expected
 copies are summed from a random start, and a document is taken once for every
 whole number the sum crosses. Documents stand in order of size, so large and
-small ones are taken in proportion and the words taken stay close to the target.
+small ones are taken in proportion and the words taken stay within about one
+large document of the target.
 
 A source may hold a large part of all rows. Its documents are therefore counted
 in cells (a narrow range of sizes and a hash of the id); only the cells' counts

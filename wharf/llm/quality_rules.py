@@ -178,3 +178,12 @@ def judge(docs: DataFrame, rules: list[Rule], id_col: str = "doc_id", text_col:
     """
     return with_statistics(docs, [id_col], text_col).withColumn("base_failed", F.expr(BASE_FAILED)) \
         .withColumn("kept", ~F.col("base_failed") & accepted(rules))
+
+
+def keep_good(docs: DataFrame, rules: list[Rule], text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that :func:`judge` keeps, with all their columns."""
+    keep = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)]
+    at = docs.columns.index(text_col)
+    found = with_statistics(docs.select(*keep), [f"c{i}" for i in range(len(keep))], f"c{at}")
+    return found.where(~F.expr(BASE_FAILED) & accepted(rules)) \
+        .select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])
