@@ -7,6 +7,7 @@ import xxhash
 
 from tests.llm.rows import documents, odd_texts, prose
 from wharf.llm import near_dedup
+from wharf.llm.cells import cells
 from wharf.llm.components import components
 
 
@@ -77,7 +78,7 @@ def test_every_key_layout_meets_all_close_pairs(rows):
 
 
 def test_hot_keys_are_cut_into_cells_without_losing_links(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "CELL_ROWS", 20)
+    monkeypatch.setattr(near_dedup, "cells", lambda keyed, row: cells(keyed, row, 20))
     pick = random.Random(5)
     values = {pick.getrandbits(12) for _ in range(300)} | {pick.getrandbits(63) for _ in range(50)}
     edges = near_dedup.links(spark.createDataFrame([(v,) for v in values], "fp long"), 3)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import bpe, language, mixing, near_dedup, quality_rules, token_store, toxicity
+from wharf.llm import bpe, fingerprints, language, mixing, near_dedup, quality_rules, token_store, toxicity
 from wharf.tables import read_table
 
 
@@ -54,3 +54,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes from every document, beside the size and the target of its source."""
     return mixing.plan_mix(spark, read_table(spark, tables_dir, "documents")) \
         .select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def fingerprints_under_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How like each document's fingerprint is to that of an edited copy and of the next document."""
+    return fingerprints.fingerprint_report(spark, read_table(spark, tables_dir, "documents"))

@@ -19,13 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wharf.llm.cells import cells
 from wharf.llm.components import components
 from wharf.session import new_work_dir
 
 BITS = 64
 HASH_SEED = 42
 PIVOTS = np.random.default_rng(7).integers(0, 1 << 63, 8, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-CELL_ROWS = 20_000
 GROUP_ROWS = 50_000
 
 
@@ -130,12 +130,6 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keyed = prints.select("fp", F.posexplode(F.array(*[F.col("fp").bitwiseAND(F.lit(m).cast("long")) for m in signed]))
                           .alias("mask", "bits")).select("fp", F.xxhash64("mask", "bits").alias("key"))
-    hot = keyed.groupBy("key").count().where(F.col("count") > CELL_ROWS) \
-        .select("key", F.ceil(F.col("count") / CELL_ROWS).cast("int").alias("parts"))
-    part = F.pmod(F.hash("fp"), F.col("parts"))
-    cells = keyed.join(hot, "key", "left").withColumn("parts", F.coalesce("parts", F.lit(1))) \
-        .withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
-        .select("fp", F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
     groups = max(1, rows * len(masks) // GROUP_ROWS)
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -143,7 +137,7 @@ def links(prints: DataFrame, radius: int) -> DataFrame:
         to = fps[linked(pdf["cell"].to_numpy(), fps.view(np.uint64), radius)]
         return pd.DataFrame({"a": fps, "b": to})[fps != to]
 
-    return cells.groupBy(F.pmod("cell", F.lit(groups)).alias("g")).applyInPandas(
+    return cells(keyed, ["fp"]).groupBy(F.pmod("cell", F.lit(groups)).alias("g")).applyInPandas(
         lambda pdf: compare(pdf), "a long, b long")
 
 
