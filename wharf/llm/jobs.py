@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import bpe, fingerprints, language, mixing, near_dedup, quality_rules, token_store, toxicity
+from wharf.llm import bpe, fingerprints, language, mixing, near_dedup, quality_rules, token_store, toxicity, url_trust
 from wharf.tables import read_table
 
 
@@ -59,3 +59,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprints_under_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How like each document's fingerprint is to that of an edited copy and of the next document."""
     return fingerprints.fingerprint_report(spark, read_table(spark, tables_dir, "documents"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or by the trust its host has in the link graph."""
+    return url_trust.judge_pages(spark, read_table(spark, tables_dir, "pages"))
