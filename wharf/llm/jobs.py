@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import bpe, fingerprints, language, mixing, near_dedup, quality_rules, token_store, toxicity, url_trust
+from wharf.llm import bpe, fingerprints, language, mixing, near_dedup, quality_rules, token_store, toxicity, url_trust, web_archive
 from wharf.tables import read_table
 
 
@@ -64,3 +64,8 @@ def fingerprints_under_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or by the trust its host has in the link graph."""
     return url_trust.judge_pages(spark, read_table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, digest and record type of every page, read back from the web archive written for it."""
+    return web_archive.archive_pages(spark, read_table(spark, tables_dir, "pages"))
