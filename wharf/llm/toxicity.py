@@ -18,7 +18,7 @@ from wharf.llm.text import map_texts
 
 SIZES = (4, 5, 6)
 BITS = 20
-FIT_ROWS = 8_000
+FIT_ROWS = 4_000
 #: Standard errors by which a log ratio must differ from zero.
 SURE = 3.0
 RIDGE = 1e-3
@@ -65,15 +65,15 @@ def learn(texts: list[np.ndarray], toxic: np.ndarray) -> Model:
     p, q = toxic.sum(), (~toxic).sum()
     if not p or not q:  # nothing to tell apart
         return Model(np.zeros(1 << BITS, np.float32), 30.0 if p else -30.0)
-    feature, row = np.concatenate(texts), np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-    with_p = np.bincount(feature[toxic[row]], minlength=1 << BITS) + 1
-    with_q = np.bincount(feature[~toxic[row]], minlength=1 << BITS) + 1
+    with_p, with_q = np.ones(1 << BITS), np.ones(1 << BITS)
+    for found, bad in zip(texts, toxic):
+        (with_p if bad else with_q)[found] += 1
     ratio = np.log(with_p / (p + 2)) - np.log(with_q / (q + 2))
     chosen = np.flatnonzero(np.abs(ratio) >= SURE * np.sqrt(1 / with_p + 1 / with_q))
-    place = np.full(1 << BITS, -1)
+    place = np.full(1 << BITS, -1, np.int32)
     place[chosen] = np.arange(len(chosen))
-    used = place[feature] >= 0
-    feature, row = place[feature[used]], row[used]
+    used = [place[found][place[found] >= 0] for found in texts]
+    feature, row = np.concatenate(used), np.repeat(np.arange(len(used)), [len(u) for u in used])
     value, share = ratio[chosen][feature], np.where(toxic, 0.5 / p, 0.5 / q)
     rate = 1 / (0.25 * (np.bincount(row, weights=value**2, minlength=len(toxic)) * share).sum() + 0.25 + RIDGE)
     weight, bias, ahead, ahead_bias, pace = np.zeros(len(chosen)), 0.0, np.zeros(len(chosen)), 0.0, 1.0
