@@ -3,13 +3,17 @@
 All names and values below are made up for the tests.
 """
 
+from dataclasses import replace
+
 import pytest
 
 from tests.conftest import rows, srt, write_bytes
 from wharf.functions.schema import TargetColumn
 from wharf.plans import landing_jobs as lj
 from wharf.plans import loader
+from wharf.plans.clean_load import clean_load
 from wharf.sources import crawl as crawler
+from wharf.sources.csv import Dialect
 from wharf.sources.files import csv_files, line_counts, list_files, record_counts
 
 BOM = "﻿".encode("utf-8")
@@ -43,8 +47,8 @@ def test_manifest_lists_csv_only_with_sizes(spark, zone):
 
 def test_line_and_record_counts(spark, zone):
     files = csv_files(list_files(spark, zone))
-    lines = {r.path: r.lines for r in line_counts(spark, files).collect()}
-    records = {r.path: r.records for r in record_counts(spark, files).collect()}
+    lines = {r.path: r.lines for r in line_counts(spark, zone, files).collect()}
+    records = {r.path: r.records for r in record_counts(spark, zone, files).collect()}
     assert lines["landing/customer_table/Customer_Table.csv"] == 6
     assert lines["landing/customer_table/empty.csv"] == 0
     assert lines["landing/sales/2023-01/s1.csv"] == 4
@@ -107,16 +111,52 @@ def test_load_twice_equals_once_and_reconcile(spark, zone, scratch):
     specs = [
         _spec("customer_table", "landing/customer_table", None, [("col0", "VARCHAR"), ("col1", "VARCHAR")], "report"),
         _spec("sales", "landing/sales", True, [("a", "VARCHAR"), ("n", "BIGINT")]),
-        _spec("ghost", "landing/ghost", True, [("a", "VARCHAR")]),
     ]
     first = {r.table_name: r.rows_loaded for r in loader.load_all(spark, zone, specs, "t_load", f"{scratch}/t").collect()}
     second = {r.table_name: r.rows_loaded for r in loader.load_all(spark, zone, specs, "t_load", f"{scratch}/t").collect()}
-    assert first == second == {"customer_table": 7, "sales": 2, "ghost": 0}
+    assert first == second == {"customer_table": 7, "sales": 2}
     assert rows(spark.table("t_load.sales")) == srt([("multi\nline", 2, "2023-01"), ("x", 1, "2023-01")])
     rec = {r.table_name: r.status for r in loader.reconcile(
         loader.source_line_counts(spark, zone), loader.target_counts(spark, specs, "t_load")).collect()}
     assert rec["sales"] == "mismatch"  # a quoted newline adds a line but not a record
-    assert rec["customer_table"] == "mismatch" and rec["misc"] == "missing_target" and rec["ghost"] == "missing_source"
+    assert rec["customer_table"] == "mismatch" and rec["misc"] == "missing_target"
+    # A target whose folder has gone stops both kinds of load before anything is dropped.
+    gone = [*specs, _spec("ghost", "landing/ghost", True, [("a", "VARCHAR")])]
+    for load in (loader.load_all, clean_load):
+        with pytest.raises(loader.SourceError, match="ghost"):
+            load(spark, zone, gone, "t_load", f"{scratch}/t")
+    assert spark.table("t_load.sales").count() == 2
+
+
+def test_odd_file_names_are_read_and_spelled_as_stored(spark, scratch):
+    names = ["a b.csv", "export[1].csv", "50%+x.csv", "sub {dir}/c.csv", "empty %20.csv"]
+    for name in names:
+        write_bytes(scratch, f"landing/odd/{name}", b"" if "empty" in name else b"a,n\r\nx,1\n")
+    files = csv_files(list_files(spark, scratch))
+    paths = {f"landing/odd/{n}" for n in names}
+    assert {r.path for r in files.collect()} == paths
+    counts = {r.path: r.lines for r in line_counts(spark, scratch, files).collect()}
+    assert counts == {p: 0 if "empty" in p else 2 for p in paths}
+    [table] = crawler.crawl(spark, scratch)
+    assert table.has_header
+    got = spark.table(crawler.register(spark, "t_odd", table))
+    assert rows(got) == srt([("x", 1, None)] * 3 + [("x", 1, "sub {dir}")]) and got.columns == ["a", "n", "partition_0"]
+    specs = [_spec("odd", "landing/odd", True, [("a", "VARCHAR"), ("n", "BIGINT")])]
+    assert loader.load_all(spark, scratch, specs, "t_odd_load", f"{scratch}/t").first().rows_loaded == 4
+
+
+def test_empty_and_missing_cells(spark, scratch):
+    write_bytes(scratch, "landing/country_table/a.csv", b'id,city,country,sales_channel\n1,,"",B2B\n2,Rome\n')
+    got = {r.col0: (r.col1, r.col2, r.col3) for r in lj.country_rows_headerless(spark, scratch).collect()}
+    assert got["1"] == ("", "", "B2B") and got["2"] == ("Rome", None, None)
+
+
+def test_a_target_follows_its_own_dialect(spark, scratch):
+    write_bytes(scratch, "landing/semi/a.csv", "n;a\n1;'Zoë; x'\n".encode("latin-1"))
+    spec = replace(_spec("semi", "landing/semi", True, [("n", "BIGINT"), ("a", "VARCHAR")]),
+                   dialect=Dialect(sep=";", quote="'", encoding="ISO-8859-1"))
+    loader.require_loaded(loader.load_all(spark, scratch, [spec], "t_semi", f"{scratch}/t"))
+    assert rows(spark.table("t_semi.semi")) == [(1, "Zoë; x", None)]
 
 
 def test_interrupted_load_then_rerun_matches_clean_run(spark, zone, scratch):
@@ -137,4 +177,13 @@ def test_reordered_header_is_reported_not_loaded(spark, scratch):
     specs = [_spec("t", "landing/t", True, [("a", "VARCHAR"), ("n", "BIGINT")])]
     report = loader.load_all(spark, root, specs, "t_order", f"{scratch}/t").collect()
     assert [(r.table_name, r.status) for r in report] == [("t", "failed")]
-    assert "header" in report[0].error.lower() or report[0].error
+    with pytest.raises(loader.LoadError, match="(?s)t: .*header"):
+        loader.require_loaded(loader.load_all(spark, root, specs, "t_order", f"{scratch}/t"))
+
+
+def test_wrong_counts_raise(spark):
+    report = spark.createDataFrame([("a", 3, 3, "match"), ("b", 3, 2, "mismatch"), ("c", 1, 2, "exempt")],
+                                   "table_name string, source_rows long, target_rows long, status string")
+    with pytest.raises(loader.LoadError, match="b: mismatch, 3 source rows, 2 loaded"):
+        loader.require_counts(report)
+    assert loader.require_counts(report.where("table_name <> 'b'")).count() == 2

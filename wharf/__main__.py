@@ -5,11 +5,12 @@
     python -m wharf reconcile --zone ROOT --tables DIR --database DB --work DIR
     python -m wharf ingest    --zone ROOT --tables DIR --database DB --work DIR
     python -m wharf clean-load --zone ROOT --tables DIR --database DB --work DIR
-    python -m wharf report NAME --tables DIR [--out PATH]
+    python -m wharf report NAME --tables DIR --out PATH
 
 ``--zone`` is the folder holding ``landing/``; ``--tables`` holds the input
 tables as Parquet (``target_tables``, ``target_columns``, ``salesdata``).
-Results are printed, or written as Parquet with ``--out``.
+Load and count reports are printed whole, or written as Parquet with ``--out``;
+the rows of a sales report are always written.
 """
 
 from __future__ import annotations
@@ -62,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report", help="a sales report over the input tables")
     r.add_argument("name", choices=sorted(REPORTS))
     r.add_argument("--tables", required=True)
-    r.add_argument("--out")
+    r.add_argument("--out", required=True, help="folder to write the rows to, as Parquet")
     return p
 
 
@@ -82,7 +83,7 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
     if args.command == "load":
         return loader.load_all(spark, args.zone, specs, args.database, targets)
     if args.command == "reconcile":
-        loader.load_all(spark, args.zone, specs, args.database, targets)
+        loader.require_loaded(loader.load_all(spark, args.zone, specs, args.database, targets))
         rec = loader.reconcile(loader.source_line_counts(spark, args.zone),
                                loader.target_counts(spark, specs, args.database))
         return loader.apply_exemptions(rec, registry)
@@ -92,16 +93,24 @@ def run(spark: SparkSession, argv: list[str]) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run a command; the exit code is 1 if a table failed to load or a checked count is wrong."""
     from wharf.session import build_session
 
     argv = sys.argv[1:] if argv is None else argv
-    spark = build_session()
-    result = run(spark, argv)
-    out = getattr(_parser().parse_args(argv), "out", None)
-    if out:
-        result.write.mode("errorifexists").parquet(out)
+    args = _parser().parse_args(argv)
+    result = run(build_session(), argv)
+    if getattr(args, "out", None):
+        result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(truncate=False, n=1000)
+        result.show(truncate=False, n=result.count())
+    try:
+        if args.command == "load":
+            loader.require_loaded(result)
+        if args.command in ("reconcile", "ingest"):
+            loader.require_counts(result)
+    except loader.LoadError as exc:
+        print(exc, file=sys.stderr)
+        return 1
     return 0
 
 

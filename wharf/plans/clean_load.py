@@ -5,19 +5,21 @@ Every file's first line is a header.  Each record is classified once as
 ``summary`` (its first cell is the registry's summary label), and all three
 outcomes are written in a single pass partitioned by outcome; the target,
 quarantine and summary tables are then registered over their partitions.
-Two ``Observation``s count the records read and each outcome written during
-that same pass, so the check good + rejected + summary = read costs no extra
-scan.
+An ``Observation`` counts the records read during that pass, and the rows then
+counted in the three stored tables must add up to it.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.cells import ANY_SIGN_DIGITS, blank_to_null, col_of, is_number_text, parse_date_as, sales_date, unquote
 from wharf.functions.schema import TargetColumn
-from wharf.plans.loader import TargetSpec, read_sources, validate_sources
+from wharf.plans.loader import LoadError, TargetSpec, read_sources, validate_sources
 from wharf.sinks.tables import quote_ident
 from wharf.sources.crawl import PARTITION_COLUMN
 
@@ -72,29 +74,22 @@ def classify(records: DataFrame, spec: TargetSpec) -> DataFrame:
 
 def clean_load(spark: SparkSession, root: str, specs: list[TargetSpec], database: str, location_root: str) -> DataFrame:
     """Load all targets cleanly; one row per target with good, rejected and summary row counts."""
-    import uuid
-
-    resolved = validate_sources(spark, root, specs)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    validate_sources(spark, root, specs)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     report = []
     for spec in specs:
-        files = resolved[spec.table_name]
-        if not files:
-            report.append((spec.table_name, 0, 0, 0))
-            continue
-        read_obs, out_obs = Observation(f"read_{spec.table_name}"), Observation(f"out_{spec.table_name}")
-        records = read_sources(spark, files, spec, header=True).observe(read_obs, F.count(F.lit(1)).alias("records"))
-        classified = classify(records, spec).observe(
-            out_obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in ("good", "reject", "summary")])
+        seen = Observation(f"read_{spec.table_name}")
+        headed = replace(spec, dialect=replace(spec.written, header=True))
+        records = read_sources(spark, root, headed).observe(seen, F.count(F.lit(1)).alias("records"))
         location = f"{location_root.rstrip('/')}/{spec.table_name}-{uuid.uuid4().hex[:12]}"
-        classified.write.partitionBy("outcome").parquet(location)
-        read = read_obs.get["records"]
-        written = out_obs.get
-        good, bad, summ = written["good"], written["reject"], written["summary"]
-        if good + bad + summ != read:
-            raise RuntimeError(f"{spec.table_name}: {good} good + {bad} rejected + {summ} summary != {read} read")
+        classify(records, spec).write.partitionBy("outcome").parquet(location)
         _register(spark, database, spec, location)
-        report.append((spec.table_name, good, bad, summ))
+        good, bad, summary = (spark.table(f"{quote_ident(database)}.{quote_ident(spec.table_name + suffix)}").count()
+                              for suffix in ("", "__quarantine", "__summary"))
+        if good + bad + summary != seen.get["records"]:
+            raise LoadError(f"{spec.table_name}: {good} good, {bad} rejected and {summary} summary rows stored, "
+                            f"{seen.get['records']} records read")
+        report.append((spec.table_name, good, bad, summary))
     return spark.createDataFrame(report, "table_name string, good_rows bigint, rejected_rows bigint, summary_rows bigint")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wharf.functions.names import column_names_of, table_name_of
 from wharf.operators import costs, dimensions, fx, revenue
 from wharf.operators.upsert import latest_versions
-from wharf.sources.csv import Dialect, read_csv, read_headerless
+from wharf.sources.csv import Dialect, read_csv, read_written
 from wharf.sources.files import csv_files, first_lines, list_files
 
 CUSTOMER_FOLDER = "landing/customer_table"
@@ -22,24 +22,6 @@ FX_FILE = "landing/fx_table/FX_Table.csv"
 COSTS_FILE = "landing/costs/costs.csv"
 
 
-def dataset_files(spark: SparkSession, root: str, folder: str) -> list[str]:
-    """Full paths of the ``.csv`` files under ``folder`` (relative to the root), in path order."""
-    m = csv_files(list_files(spark, root)).where(F.col("path").startswith(folder.rstrip("/") + "/"))
-    return [r.full_path for r in m.orderBy("path").select("full_path").collect()]
-
-
-# Declared layouts of the dimension files, read by position (the header line is skipped, not trusted).
-CUSTOMER_LAYOUT = "id string, customer_name string"
-COUNTRY_LAYOUT = "id string, city string, country string, sales_channel string"
-
-
-def read_dataset(spark: SparkSession, root: str, folder: str, header: bool = True, layout: str | None = None) -> DataFrame:
-    files = dataset_files(spark, root, folder)
-    if not files:
-        raise FileNotFoundError(f"no .csv files under {folder}")
-    return read_csv(spark, files, Dialect(header=header), schema=layout)
-
-
 def manifest(spark: SparkSession, root: str) -> DataFrame:
     """The zone's CSV inputs: path, dataset folder and size in bytes."""
     return csv_files(list_files(spark, root)).select("path", "dataset", "bytes")
@@ -58,16 +40,17 @@ def landing_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_records(spark: SparkSession, root: str) -> DataFrame:
     """Customer files parsed with their header: ``id`` and ``customer_name`` exactly as written."""
-    return read_dataset(spark, root, CUSTOMER_FOLDER, layout=CUSTOMER_LAYOUT)
+    return read_written(spark, f"{root.rstrip('/')}/{CUSTOMER_FOLDER}", ["id", "customer_name"])
 
 
 def country_rows_headerless(spark: SparkSession, root: str) -> DataFrame:
     """Country files with no header declared: every record, header line included, as col0..col3."""
-    return read_headerless(spark, dataset_files(spark, root, COUNTRY_FOLDER), n_columns=4)
+    return read_written(spark, f"{root.rstrip('/')}/{COUNTRY_FOLDER}", [f"col{i}" for i in range(4)], Dialect(header=False))
 
 
 def countries(spark: SparkSession, root: str) -> DataFrame:
-    return dimensions.country_dimension(read_dataset(spark, root, COUNTRY_FOLDER, layout=COUNTRY_LAYOUT))
+    return dimensions.country_dimension(
+        read_written(spark, f"{root.rstrip('/')}/{COUNTRY_FOLDER}", ["id", "city", "country", "sales_channel"]))
 
 
 def customer_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -93,7 +76,7 @@ def costs_raw(spark: SparkSession, root: str) -> DataFrame:
 def file_names(spark: SparkSession, root: str) -> DataFrame:
     """Per ``.csv`` / ``.CSV`` file: the table name the loader gives it and its header's column names."""
     files = list_files(spark, root).where(F.col("path").endswith(".csv") | F.col("path").endswith(".CSV"))
-    heads = first_lines(spark, files)
+    heads = first_lines(spark, root, files)
     return files.join(heads, "path", "left").select(
         "path",
         table_name_of(F.col("path")).alias("table_name"),

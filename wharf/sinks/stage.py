@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wharf.sources.csv import Dialect, read_csv
+from wharf.sources.csv import Dialect
 
 STAGE_OPTIONS = {
     "header": "true",
@@ -30,4 +30,4 @@ def stage_records(df: DataFrame, folder: str, partition_col: str) -> str:
 def read_staged(spark: SparkSession, folder: str, columns: list[str], partition_col: str) -> DataFrame:
     """Read a staged folder back with string columns and the partition column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns + [partition_col])
-    return read_csv(spark, folder, Dialect(header=True), schema=schema)
+    return spark.read.options(**Dialect(header=True).options()).schema(schema).csv(folder)

@@ -95,14 +95,17 @@ def copy_files(spark: SparkSession, pairs: DataFrame) -> int:
     """
 
     def copy(batches):
+        import re
+
         import pandas as pd
         from pyarrow import fs as pafs
 
         n = 0
         for pdf in batches:
             for src, dst in zip(pdf["src"], pdf["dst"]):
-                sfs, spath = pafs.FileSystem.from_uri(src)
-                dfs, dpath = pafs.FileSystem.from_uri(dst)
+                # Arrow knows Spark's s3a:// as s3://, and local files by their bare path.
+                bare = [re.sub(r"^file:/+", "/", re.sub(r"^s3a://", "s3://", uri)) for uri in (src, dst)]
+                (sfs, spath), (dfs, dpath) = map(pafs.FileSystem.from_uri, bare)
                 dfs.create_dir(dpath.rsplit("/", 1)[0], recursive=True)
                 pafs.copy_files(spath, dpath, source_filesystem=sfs, destination_filesystem=dfs)
                 if type(dfs).__name__ == "LocalFileSystem":

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from wharf.functions.cells import DECIMAL_NUMBER
 from wharf.functions.schema import BIGINT, DOUBLE, STRING, type_counts
+from wharf.sinks.tables import quote_ident
 from wharf.sources.csv import Dialect, read_csv
-from wharf.sources.files import SCHEME, csv_files, list_files
+from wharf.sources.files import CSV_FILES, SCHEME, csv_files, dataset_of, list_files, row_path
 
 PARTITION_COLUMN = "partition_0"
 BOM = "﻿"
@@ -36,9 +37,6 @@ class CrawledTable:
     has_header: bool
     columns: list[tuple[str, str]] = field(default_factory=list)
 
-    def ddl(self) -> str:
-        return ", ".join(f"`{n}` {t}" for n, t in self.columns)
-
 
 def first_record(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -> list[str] | None:
     """Cells of the first CSV record of one file.
@@ -55,9 +53,8 @@ def first_record(spark: SparkSession, path: str, dialect: Dialect = Dialect()) -
     return cells
 
 
-def crawl_folders(spark: SparkSession, folders: dict[str, tuple[str, list[str]]],
-                  dialect: Dialect = Dialect()) -> list[CrawledTable]:
-    """Infer tables for several folders: ``{name: (folder, [full paths in path order])}``.
+def crawl(spark: SparkSession, root: str, dialect: Dialect = Dialect(), dataset: str | None = None) -> list[CrawledTable]:
+    """Crawl every dataset folder under ``{root}/landing``, or just ``dataset`` (a fresh crawl on every call).
 
     The first record of each folder's first non-empty file is read from the
     head of that file; then a single job reads every file of every folder
@@ -65,25 +62,18 @@ def crawl_folders(spark: SparkSession, folders: dict[str, tuple[str, list[str]]]
     cells that are not integers and not numbers.  The driver receives only
     those first records and counts.
     """
-    chosen = {}
-    for name, (_, files) in folders.items():
-        for path in files:
-            first = first_record(spark, path, dialect)
-            if first:
-                chosen[name] = first
-                break
+    filled = csv_files(list_files(spark, root)).where("dataset is not null and bytes > 0")
+    if dataset is not None:
+        filled = filled.where(F.col("dataset") == dataset)
+    heads = filled.groupBy("dataset").agg(F.min_by("full_path", "path").alias("file")).orderBy("dataset").collect()
+    chosen = {r.dataset: cells for r in heads if (cells := first_record(spark, r.file, dialect))}
     if not chosen:
         return []
-    width = max(len(c) for c in chosen.values())
-    cols = [f"_c{i}" for i in range(width)]
-    schema = ", ".join(f"`{c}` string" for c in cols)
-    files = [f for name, (_, fs) in folders.items() if name in chosen for f in fs]
-    body = read_csv(spark, files, replace(dialect, header=True), schema=schema)
-    bare = F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "")
-    folder_of = F.coalesce(*[
-        F.when(bare.startswith(re.sub(SCHEME, "", folders[name][0]).rstrip("/") + "/"), F.lit(name)) for name in chosen
-    ])
-    body = body.select(folder_of.alias("_folder"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
+    cols = [f"_c{i}" for i in range(max(map(len, chosen.values())))]
+    landing = f"{root.rstrip('/')}/landing"
+    body = read_csv(spark, f"{landing}/{dataset}" if dataset else landing, replace(dialect, header=True),
+                    schema=", ".join(f"`{c}` string" for c in cols))
+    body = body.select(dataset_of(row_path(root)).alias("_folder"), *[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols])
     counts = {r["_folder"]: r for r in body.groupBy("_folder").agg(*type_counts(body, cols)).collect()}
     tables = []
     for name, first in chosen.items():
@@ -94,7 +84,7 @@ def crawl_folders(spark: SparkSession, folders: dict[str, tuple[str, list[str]]]
             types.append(STRING if n == 0 else BIGINT if nb == 0 else DOUBLE if nd == 0 else STRING)
         has_header = any(t in (BIGINT, DOUBLE) and not _is_number(first[i]) for i, t in enumerate(types))
         names = [(first[i] or f"col{i}").lower() if has_header else f"col{i}" for i in range(len(first))]
-        tables.append(CrawledTable(name, folders[name][0], has_header, list(zip(names, types)) + [(PARTITION_COLUMN, STRING)]))
+        tables.append(CrawledTable(name, f"{landing}/{name}", has_header, list(zip(names, types)) + [(PARTITION_COLUMN, STRING)]))
     return tables
 
 
@@ -105,23 +95,6 @@ def _is_number(cell: str | None) -> bool:
     return math.isfinite(float(cell))
 
 
-def crawl_folder(spark: SparkSession, name: str, folder: str, files: list[str],
-                 dialect: Dialect = Dialect()) -> CrawledTable | None:
-    """Infer one folder's table from its ``.csv`` files (full paths, in path order)."""
-    tables = crawl_folders(spark, {name: (folder, files)}, dialect)
-    return tables[0] if tables else None
-
-
-def crawl(spark: SparkSession, root: str, dialect: Dialect = Dialect()) -> list[CrawledTable]:
-    """Crawl every dataset folder under ``{root}/landing`` (a fresh crawl on every call)."""
-    manifest = csv_files(list_files(spark, root)).where(F.col("dataset").isNotNull())
-    rows = manifest.select("dataset", "path", "full_path").orderBy("dataset", "path").collect()
-    folders: dict[str, tuple[str, list[str]]] = {}
-    for r in rows:
-        folders.setdefault(r.dataset, (f"{root.rstrip('/')}/landing/{r.dataset}", []))[1].append(r.full_path)
-    return crawl_folders(spark, folders, dialect)
-
-
 def crawl_report(spark: SparkSession, tables: list[CrawledTable]) -> DataFrame:
     """One row per crawled column: table_name, position, column_name, data_type."""
     rows = [(t.name, i + 1, n, ty) for t in tables for i, (n, ty) in enumerate(t.columns)]
@@ -132,29 +105,44 @@ def header_report(spark: SparkSession, tables: list[CrawledTable]) -> DataFrame:
     return spark.createDataFrame([(t.name, t.has_header) for t in tables], "dataset string, has_header boolean")
 
 
-def register(spark: SparkSession, database: str, table: CrawledTable, location: str | None = None,
-             dialect: Dialect = Dialect()) -> str:
-    """Create (or replace) a CSV catalog table over the folder, reading only ``*.csv`` files.
+def _text(value: str) -> str:
+    """A string literal for Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
 
-    The partition column is not stored in the files; ``scan`` derives it from
-    each row's file path.
+def register(spark: SparkSession, database: str, table: CrawledTable, dialect: Dialect = Dialect()) -> str:
+    """Create (or replace) a view of the folder's ``*.csv`` files with the crawled columns, ``partition_0`` included.
+
+    The partition column is not stored in the files: the view derives it from
+    each row's file path, over a CSV table named after the view with ``__files``.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
+    view = f"{quote_ident(database)}.{quote_ident(table.name)}"
+    files = f"{quote_ident(database)}.{quote_ident(table.name + '__files')}"
+    data_cols = ", ".join(f"{quote_ident(n)} {t}" for n, t in table.columns if n != PARTITION_COLUMN)
+    opts = {**dialect.options(), "header": str(table.has_header).lower(), **CSV_FILES}
+    spark.sql(f"DROP VIEW IF EXISTS {view}")
+    spark.sql(f"DROP TABLE IF EXISTS {files}")
+    spark.sql(f"CREATE TABLE {files} ({data_cols}) USING csv OPTIONS ({', '.join(f'{_text(k)} {_text(v)}' for k, v in opts.items())}) "
+              f"LOCATION {_text(table.folder)}")
+    inside = rf"(?s)/{re.escape(re.sub(SCHEME, '', table.folder).strip('/'))}/(.*)/[^/]*\z"
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    spark.sql(f"CREATE VIEW {view} AS SELECT *, nullif(regexp_extract({path}, {_text(inside)}, 1), '') AS {PARTITION_COLUMN} FROM {files}")
+    return view
+
+
+def schema_drift(found: DataFrame, declared: DataFrame) -> DataFrame:
+    """Compare crawled columns (``crawl_report``) with declared ones (``target_columns``), one row per column on either side.
+
+    ``status`` is the first that applies: ``not_found``, ``not_declared``,
+    ``retyped``, ``moved`` or ``same``.  Widths are not compared.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    qualified = f"`{database}`.`{table.name}`"
-    data_cols = ", ".join(f"`{n}` {t}" for n, t in table.columns if n != PARTITION_COLUMN)
-    opts = {**dialect.options(), "header": str(table.has_header).lower(), "enforceSchema": "true",
-            "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
-    opt_sql = ", ".join(f"{k!r} {v!r}" for k, v in opts.items())
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(
-        f"CREATE TABLE {qualified} ({data_cols}) USING csv OPTIONS ({opt_sql}) "
-        f"LOCATION '{location or table.folder}'"
-    )
-    return qualified
-
-
-def scan(spark: SparkSession, qualified: str, folder: str) -> DataFrame:
-    """Every row of a registered table plus ``partition_0``, the sub-folder of its file."""
-    df = spark.table(qualified)
-    rel = F.regexp_extract(F.col("_metadata.file_path"), "/" + folder.rstrip("/").split("/")[-1] + "/(.*)/[^/]*$", 1)
-    return df.withColumn(PARTITION_COLUMN, F.when(rel != "", rel))
+    f = found.select("table_name", "column_name", F.col("data_type").alias("found_type"), F.col("position").alias("found_position"))
+    d = declared.select("table_name", "column_name", "declared_type", F.col("position").alias("declared_position")).distinct()
+    as_found = F.when(F.col("declared_type") == "VARCHAR", STRING).when(F.col("declared_type") == "BIGINT", BIGINT) \
+        .when(F.col("declared_type") == "DOUBLE PRECISION", DOUBLE)
+    status = F.when(F.col("found_position").isNull(), "not_found").when(F.col("declared_position").isNull(), "not_declared") \
+        .when(~as_found.eqNullSafe(F.col("found_type")), "retyped").when(F.col("found_position") != F.col("declared_position"), "moved") \
+        .otherwise("same")
+    return d.join(f, ["table_name", "column_name"], "full").select(
+        "table_name", "column_name", "declared_type", "found_type", "declared_position", "found_position", status.alias("status"))

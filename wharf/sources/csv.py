@@ -7,9 +7,12 @@ Cells stay strings (no ``inferSchema``); typing is a separate, explicit step.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wharf.sources.files import CSV_FILES, literal
 
 
 @dataclass(frozen=True)
@@ -40,24 +43,23 @@ class Dialect:
         }
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], dialect: Dialect = Dialect(), schema: str | None = None) -> DataFrame:
-    """Raw string cells of the CSV files at ``paths`` (files or folders)."""
-    reader = spark.read.options(**dialect.options())
+def read_csv(spark: SparkSession, path: str, dialect: Dialect = Dialect(), schema: str | None = None) -> DataFrame:
+    """Raw string cells of the CSV file at ``path``, or of all ``.csv`` files under that folder.
+
+    An empty cell is null, as is one that a short record lacks: Spark's reader
+    does not tell them apart.  Only ``""`` in quotes is an empty string.
+    """
+    reader = spark.read.options(**dialect.options(), **CSV_FILES)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.csv(paths if isinstance(paths, list) else [paths])
+    return reader.csv(literal(path))
 
 
-def read_headerless(spark: SparkSession, paths: str | list[str], n_columns: int | None = None,
-                    dialect: Dialect = Dialect(header=False)) -> DataFrame:
-    """Every record including line 1, as string columns ``col0 .. colN``.
+def read_written(spark: SparkSession, path: str, columns: list[str], dialect: Dialect = Dialect()) -> DataFrame:
+    """Cells exactly as written, by position: an empty cell is ``''``, and one that a short record lacks is null.
 
-    With ``n_columns`` the width is fixed: shorter records are padded with
-    nulls and longer ones cut, as a catalog schema would read them.
+    In a record with too few or too many cells, empty cells are null as well.
     """
-    if n_columns is not None:
-        schema = ", ".join(f"`_c{i}` string" for i in range(n_columns))
-        df = read_csv(spark, paths, replace(dialect, header=False), schema=schema)
-    else:
-        df = read_csv(spark, paths, replace(dialect, header=False))
-    return df.toDF(*[f"col{i}" for i in range(len(df.columns))])
+    schema = ", ".join(f"`{c}` string" for c in [*columns, "_uneven"])
+    rows = spark.read.options(**dialect.options(), columnNameOfCorruptRecord="_uneven", **CSV_FILES).schema(schema).csv(literal(path))
+    return rows.select(*[F.when(F.col("_uneven").isNull(), F.coalesce(c, F.lit(""))).otherwise(F.col(c)).alias(c) for c in columns])

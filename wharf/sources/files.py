@@ -1,20 +1,23 @@
 """File manifests, first lines, and line / record counts for a landing zone.
 
-Paths in results are relative to the landing root (``landing/<dataset>/...``),
-so reports do not depend on where the zone is mounted.  File listing uses
-Spark's own file index (``inputFiles``), which also sees zero-byte files;
-sizes and times come from a stat of each file in Spark tasks, without reading content.
+Everything is read through Spark's own file sources, so a landing zone may lie
+in any store that Spark reads.  Paths in results are relative to the landing
+root (``landing/<dataset>/...``) and spelled as stored, so reports do not depend
+on where the zone is mounted.
 """
 
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 LANDING_DATASET = r"^landing/([^/]+)/"
+#: Reader options for all ``.csv`` files at any depth of a folder.
+CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
 
 def _strip_scheme(path: str) -> str:
@@ -28,6 +31,21 @@ def relative_path(full_path: Column, root: str) -> Column:
     return F.when(bare.startswith(prefix), F.substring(bare, len(prefix) + 1, 1 << 30)).otherwise(bare)
 
 
+def stored_path() -> Column:
+    """The file a row was read from, spelled as stored (Spark's metadata has it URL-encoded)."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
+def row_path(root: str) -> Column:
+    """The file a row was read from, relative to ``root``."""
+    return relative_path(stored_path(), root)
+
+
+def literal(path: str) -> str:
+    """A path for a reader in which no character is a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def dataset_of(path: Column) -> Column:
     """The folder right under ``landing/`` that names a file's dataset (null outside one)."""
     d = F.regexp_extract(path, LANDING_DATASET, 1)
@@ -38,36 +56,29 @@ def file_name_of(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
+def _modified(spark: SparkSession, path: str) -> float:
+    """Modification time of one file in seconds, from the store's own listing."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).getModificationTime() / 1000
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (any depth): ``path`` (relative), ``full_path``, ``bytes``, ``modified_at``.
 
-    Spark's file index lists the paths (zero-byte files included); sizes and
-    modification times come from Spark tasks that stat their share of the
-    files, so no file content is read.  Hidden files (names starting with
+    Names, sizes and times come from the file index of Spark's binary source,
+    which reads no content when none is selected.  A scan skips zero-byte files;
+    those are taken from the index itself.  Hidden files (names starting with
     ``_`` or ``.``) are skipped, as Spark's file sources skip them.
     """
-
-    # Defined here so that tasks receive it by value and need only pandas and pyarrow.
-    def stat(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        for pdf in batches:
-            sizes, times = [], []
-            for path in pdf["full_path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                info = filesystem.get_file_info(inner)
-                sizes.append(info.size or 0)
-                times.append(info.mtime)
-            yield pd.DataFrame({"full_path": pdf["full_path"], "bytes": sizes,
-                                "modified_at": pd.to_datetime(pd.Series(times, dtype="object"), utc=True)})
-
-    paths = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).inputFiles()
-    listed = spark.createDataFrame([(p,) for p in paths], "full_path string")
-    meta = listed.mapInPandas(stat, "full_path string, bytes bigint, modified_at timestamp")
-    return meta.select(
-        relative_path(F.col("full_path"), root).alias("path"), "full_path", "bytes", "modified_at",
-    )
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal(root))
+    filled = found.select(F.col("path").alias("full_path"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at"))
+    names = spark.createDataFrame([(unquote(p),) for p in found.inputFiles()], "full_path string")
+    bare = lambda df: df.withColumn("bare", F.regexp_replace("full_path", SCHEME, ""))
+    empty = [(r.full_path, 0, _modified(spark, r.full_path))
+             for r in bare(names).join(bare(filled).select("bare"), "bare", "left_anti").collect()]
+    listed = filled.union(spark.createDataFrame(empty, "full_path string, bytes bigint, modified_at double")
+                          .withColumn("modified_at", F.timestamp_seconds("modified_at")))
+    return listed.select(relative_path(F.col("full_path"), root).alias("path"), "full_path", "bytes", "modified_at")
 
 
 def csv_files(manifest: DataFrame) -> DataFrame:
@@ -75,70 +86,35 @@ def csv_files(manifest: DataFrame) -> DataFrame:
     return manifest.where(F.col("path").endswith(".csv")).withColumn("dataset", dataset_of(F.col("path")))
 
 
-def line_counts(spark: SparkSession, files: DataFrame) -> DataFrame:
-    """Physical lines per file: text ended by LF, or a non-empty remainder; CR stays in its line.
+def _counted(files: DataFrame, rows: DataFrame, root: str, name: str) -> DataFrame:
+    per_file = rows.groupBy(row_path(root).alias("path")).agg(F.count("*").alias(name))
+    return files.join(per_file, "path", "left").select("path", F.coalesce(name, F.lit(0)).cast("bigint").alias(name))
+
+
+def line_counts(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """Physical lines of each of the ``.csv`` ``files``: text ended by LF, or a non-empty remainder; CR stays in its line.
 
     The text source splits large files across tasks and the per-file count
     is a partial aggregate, so no file is ever read by one task whole.
     Zero-byte files count 0 lines.
     """
-    paths = [r.full_path for r in files.select("full_path").collect()]
-    if not paths:
-        return files.select("path", F.lit(0).cast("bigint").alias("lines"))
-    counted = (
-        spark.read.option("lineSep", "\n").text(paths)
-        .groupBy(F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "").alias("bare"))
-        .agg(F.count("*").alias("lines"))
-    )
-    return files.withColumn("bare", F.regexp_replace("full_path", SCHEME, "")).join(counted, "bare", "left").select(
-        "path", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
-    )
-
-
-def record_counts(spark: SparkSession, files: DataFrame, header: bool = True) -> DataFrame:
-    """CSV records per file (quoted newlines stay inside a record), one header per file left out."""
-    paths = [r.full_path for r in files.select("full_path").collect()]
-    if not paths:
-        return files.select("path", F.lit(0).cast("bigint").alias("records"))
-    counted = (
-        spark.read.schema("c0 string")
-        .options(header=str(header).lower(), multiLine="true", escape='"', enforceSchema="true")
-        .csv(paths)
-        .groupBy(F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "").alias("bare"))
-        .agg(F.count("*").alias("records"))
-    )
-    return files.withColumn("bare", F.regexp_replace("full_path", SCHEME, "")).join(counted, "bare", "left").select(
-        "path", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")
-    )
-
-
-def first_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
+    return _counted(files, spark.read.options(lineSep="\n", **CSV_FILES).text(literal(root)), root, "lines")
+
+
+def record_counts(spark: SparkSession, root: str, files: DataFrame, header: bool = True) -> DataFrame:
+    """CSV records of each of the ``.csv`` ``files`` (quoted newlines stay inside a record), one header per file left out."""
+    rows = spark.read.schema("c0 string").options(header=str(header).lower(), multiLine="true", escape='"', enforceSchema="true",
+                                                  **CSV_FILES).csv(literal(root))
+    return _counted(files, rows, root, "records")
+
+
+def first_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """The first physical line of each file (CR/LF removed) as ``first_line``; null for an empty file.
 
-    Each task opens its files and reads only up to the first line break, so
-    the cost is one small read per file however large the files are.
+    Only the first split of each file is read, and one line per file and task
+    is shuffled.
     """
-    # Defined here so that tasks receive it by value and need only pandas and pyarrow.
-    def _read_first_lines(batches):
-        """For each (full_path) row, the bytes up to the first LF, decoded as UTF-8."""
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        chunk = 1 << 16
-        for pdf in batches:
-            out = []
-            for path in pdf["full_path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                head = b""
-                with filesystem.open_input_stream(inner) as stream:
-                    while b"\n" not in head:
-                        block = stream.read(chunk)
-                        if not block:
-                            break
-                        head += block
-                line = head.split(b"\n", 1)[0]
-                out.append(line.decode("utf-8", errors="replace").removesuffix("\r") if head else None)
-            yield pd.DataFrame({"full_path": pdf["full_path"], "first_line": out})
-
-    heads = files.select("full_path").mapInPandas(_read_first_lines, "full_path string, first_line string")
-    return files.join(heads, "full_path", "left").select("path", "first_line")
+    rows = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(literal(root)).where("_metadata.file_block_start = 0") \
+        .select(row_path(root).alias("path"), F.regexp_replace("value", r"\r\z", "").alias("line"), F.monotonically_increasing_id().alias("place"))
+    heads = rows.groupBy("path").agg(F.min_by("line", "place").alias("first_line"))
+    return files.join(heads, "path", "left").select("path", "first_line")
