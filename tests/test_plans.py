@@ -3,10 +3,6 @@
 import contextlib
 import io
 
-from pyspark.sql import functions as F
-
-from wharf.operators.conform import conform_sales
-from wharf.operators.upsert import latest_versions, merge_into_table
 from wharf.plans import sales_jobs
 
 
@@ -25,26 +21,5 @@ def test_reports_scan_only_the_columns_they_use(spark, tables_dir):
 
 def test_profiles_need_no_shuffle_of_rows(spark, tables_dir):
     plan = plan_of(sales_jobs.null_profile(spark, tables_dir))
-    # One global aggregate: only the single-partition exchange of partial results
-    # (and the spread of a one-split input) appear.
+    # One global aggregate: only the single-partition exchange of partial results appears.
     assert "hashpartitioning" not in plan
-
-
-def test_merge_does_not_reshuffle_the_stored_table(spark, tables_dir, scratch):
-    conformed = conform_sales(spark.read.parquet(f"{tables_dir}/salesdata.parquet"))
-    spark.sql("CREATE DATABASE IF NOT EXISTS t_plans")
-    merge_into_table(spark, "t_plans.lines", conformed.where(F.col("file_time") < "2023-01-01"), scratch, buckets=4)
-    stored = spark.table("t_plans.lines")
-    updates = conformed.where(F.col("file_time") >= "2023-01-01")
-    # The same co-partitioning the merge uses: the batch hashed into the table's 4 buckets.
-    incoming = latest_versions(updates.repartition(4, "sales_order_id", "serial")).select(*stored.columns)
-    t, u = stored.alias("t"), incoming.alias("u")
-    joined = t.join(u, [F.col("t.sales_order_id") == F.col("u.sales_order_id"), F.col("t.serial") == F.col("u.serial")],
-                    "full_outer")
-    plan = plan_of(joined)
-    lines = plan.splitlines()
-    join = next(i for i, line in enumerate(lines) if "SortMergeJoin" in line)
-    scan = next(i for i, line in enumerate(lines) if "FileScan parquet spark_catalog.t_plans.lines" in line)
-    # The stored side is printed first, between the join and its scan: no exchange there.
-    assert join < scan and not any("Exchange" in line for line in lines[join:scan])
-    assert any("Exchange hashpartitioning(sales_order_id" in line for line in lines[scan:])

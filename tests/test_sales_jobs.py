@@ -5,6 +5,7 @@ import decimal
 import duckdb
 import pytest
 
+from wharf.operators.sales_reports import order_totals
 from wharf.plans import sales_jobs
 from wharf.plans.sales_sql import ORACLES
 
@@ -95,3 +96,30 @@ def test_rejects_plus_good_rows_equal_all_rows(spark, tables_dir):
     keys = rejects.select("source_file", "line_no").distinct().count()
     assert keys == rejects.count()
     assert 0 < keys < total
+
+
+def test_quarantine_without_rejects(spark, tables_dir, scratch):
+    bad = sales_jobs.quarantine(spark, tables_dir).select("source_file", "line_no")
+    raw = spark.read.parquet(f"{tables_dir}/salesdata.parquet")
+    raw.join(bad, ["source_file", "line_no"], "left_anti").select(raw.columns).write.parquet(f"{scratch}/salesdata.parquet")
+    spark.read.parquet(f"{tables_dir}/target_columns.parquet").write.parquet(f"{scratch}/target_columns.parquet")
+    assert sales_jobs.quarantine(spark, scratch).count() == 0
+
+
+def test_amounts_beyond_bigint_are_null_not_an_error(spark):
+    lines = spark.createDataFrame([(1, 2**62, 4, "EUR", "sold"), (2, 3, 4, "EUR", "sold")],
+                                  "sales_order_id long, quantity long, price_sold_per_device long, sold_currency string, status string")
+    assert {r.sales_order_id: r.amount for r in order_totals(lines).collect()} == {1: None, 2: 12}
+
+
+def test_month_end_status_matches_a_count_per_month(spark, duck, tables_dir):
+    got = {(str(r.month), r.status): (r.lines, r.devices) for r in sales_jobs.month_end_status(spark, tables_dir).collect()}
+    want = duck.execute(f"""
+        WITH v AS (SELECT * FROM ({ORACLES['conform_salesdata']}) WHERE sales_order_id IS NOT NULL AND serial IS NOT NULL),
+        m AS (SELECT unnest(generate_series(date_trunc('month', min(file_time)), date_trunc('month', max(file_time)), INTERVAL 1 MONTH)) AS month
+              FROM salesdata),
+        last AS (SELECT month, v.* FROM m JOIN v ON v.file_time < month + INTERVAL 1 MONTH
+                 QUALIFY row_number() OVER (PARTITION BY month, sales_order_id, serial
+                                            ORDER BY file_time DESC, source_file DESC, line_no DESC) = 1)
+        SELECT month::DATE, status, count(*), coalesce(sum(quantity), 0) FROM last GROUP BY ALL""").fetchall()
+    assert got == {(str(m), s): (n, d) for m, s, n, d in want}

@@ -13,10 +13,26 @@ def test_merge_in_batches_equals_one_merge(spark, tables_dir, scratch):
     files = sorted(r[0] for r in conformed.select("source_file").distinct().collect())
     spark.sql("CREATE DATABASE IF NOT EXISTS t_upsert")
     for f in reversed(files):  # newest files first: order must not matter
-        merge_into_table(spark, "t_upsert.lines", conformed.where(F.col("source_file") == f), scratch, buckets=4)
+        merge_into_table(spark, "t_upsert.lines", conformed.where(F.col("source_file") == f), scratch, parts=4)
     assert rows(upsert_view(spark.table("t_upsert.lines"))) == once
 
 
+def test_a_merge_leaves_other_partitions_alone(spark, tables_dir, scratch):
+    conformed = conform_sales(spark.read.parquet(f"{tables_dir}/salesdata.parquet"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_touch")
+    merge_into_table(spark, "t_touch.lines", conformed, scratch, parts=8)
+    files = lambda: {r.part: r.files for r in spark.table("t_touch.lines").groupBy("part")
+                     .agg(F.array_sort(F.collect_set("_metadata.file_path")).alias("files")).collect()}
+    before = files()
+    one = conformed.where("sales_order_id is not null and serial is not null").limit(1)
+    merge_into_table(spark, "t_touch.lines", one.withColumn("file_time", F.col("file_time") + F.expr("interval 9 years"))
+                     .withColumn("status", F.lit("found")), scratch)
+    after = files()
+    assert len(before) == 8 and sum(before[p] != after[p] for p in before) == 1
+    assert spark.table("t_touch.lines").where("status = 'found'").count() == 1
+    assert spark.table("t_touch.lines").count() == latest_versions(conformed).count()
+
+
 def test_status_history_periods(spark):
     # Made-up restatements of one device line across three files.
     data = [("f1", 2, "2023-01-01 00:00:00", "sold"), ("f2", 2, "2023-02-01 00:00:00", "sold"),

@@ -12,6 +12,8 @@ over a total order, merging in any batch size or order gives the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from wharf.operators.conform import SALES_COLUMNS
 
 DEVICE_KEY = ["sales_order_id", "serial"]
 VERSION_ORDER = ["file_time", "source_file", "line_no"]
+PARTS, PARTS_PROPERTY = 64, "wharf.parts"
 
 
 def latest_versions(conformed: DataFrame, values: list[str] | None = None) -> DataFrame:
@@ -62,74 +65,38 @@ def upsert_view(current: DataFrame) -> DataFrame:
     return current.select(*UPSERT_COLUMNS)
 
 
-def _version(side: str) -> Column:
-    return F.struct(*[F.col(f"{side}.{c}") for c in VERSION_ORDER])
-
-
-def _newer(t_version: Column, u_version: Column) -> Column:
-    """True where the update's version sorts after the target's (or there is no target row)."""
-    return t_version.isNull() | (u_version.isNotNull() & (u_version > t_version))
-
-
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, location_root: str,
-                     buckets: int | None = None) -> DataFrame:
+def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, location_root: str, parts: int = PARTS) -> DataFrame:
     """Merge ``updates`` (conformed records) into catalog table ``table`` by device key.
 
-    The table is stored bucketed and sorted by device key, so a merge
-    shuffles only the incoming batch (collapsed to its latest versions) into
-    the table's buckets and full-outer-joins it with the table in place; the
-    stored rows are scanned but never re-shuffled.  The winner of each key is
-    the later version, so merging batches in any size or order gives the same
-    table.  Parquet has no row-level update: the new version is written to a
-    fresh folder as its own table and then takes the old name, so readers see
-    the old or the new table, never a half-written one.
+    The table is partitioned by a hash of the key into ``parts``, fixed when it
+    is created.  The batch is first reduced to its latest versions; only the
+    partitions it touches are then read, merged and replaced, and Spark removes
+    their old files.  The winner of each key is the later version, so merging
+    batches in any size or order gives the same table.
     """
-    import uuid
-
-    if buckets is None:
-        # The first merge fixes the bucket count; the session's shuffle width
-        # makes later joins line up with it.
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if spark.catalog.tableExists(table):
-        current = spark.table(table)
-        buckets = _bucket_count(spark, table) or buckets
-        value_cols = [c for c in current.columns if c not in DEVICE_KEY]
-        # Partitioned exactly like the stored buckets, so the join below reads
-        # the stored table in place whatever the session's shuffle width.
-        incoming = latest_versions(updates.repartition(buckets, *DEVICE_KEY)).select(*DEVICE_KEY, *value_cols)
-        t, u = current.alias("t"), incoming.alias("u")
-        take_u = _newer(
-            F.when(F.col("t.sales_order_id").isNotNull(), _version("t")),
-            F.when(F.col("u.sales_order_id").isNotNull(), _version("u")),
-        )
-        joined = t.join(u, [F.col(f"t.{k}") == F.col(f"u.{k}") for k in DEVICE_KEY], "full_outer")
-        merged = joined.select(
-            *[F.coalesce(F.col(f"t.{k}"), F.col(f"u.{k}")).alias(k) for k in DEVICE_KEY],
-            *[F.when(take_u, F.col(f"u.`{c}`")).otherwise(F.col(f"t.`{c}`")).alias(c) for c in value_cols],
-        )
+    fresh = not spark.catalog.tableExists(table)
+    if not fresh:
+        parts = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{PARTS_PROPERTY}')").first()["value"])
+    work = f"{location_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
+    part = F.pmod(F.xxhash64(*DEVICE_KEY), F.lit(parts)).cast("int").alias("part")
+    incoming = latest_versions(updates)
+    incoming.select("*", part).write.partitionBy("part").parquet(f"{work}/incoming")
+    batch = spark.read.schema(incoming.withColumn("part", F.lit(0)).schema).parquet(f"{work}/incoming")
+    if fresh:
+        batch.limit(0).write.partitionBy("part").option("path", f"{work}/table").saveAsTable(table)
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PARTS_PROPERTY}' = '{parts}')")
+        merged = batch
     else:
-        merged = latest_versions(updates).repartition(buckets, *DEVICE_KEY)
-    db, name = _split_name(table)
-    version_name = f"{name}__{uuid.uuid4().hex[:12]}"
-    location = f"{location_root.rstrip('/')}/{db}_{version_name}"
-    (merged.write.mode("errorifexists").bucketBy(buckets, *DEVICE_KEY).sortBy(*DEVICE_KEY)
-     .option("path", location).saveAsTable(f"`{db}`.`{version_name}`"))
-    spark.sql(f"DROP TABLE IF EXISTS `{db}`.`{name}`")
-    spark.sql(f"ALTER TABLE `{db}`.`{version_name}` RENAME TO `{db}`.`{name}`")
-    return spark.table(f"`{db}`.`{name}`")
-
-
-def _bucket_count(spark: SparkSession, table: str) -> int | None:
-    """The table's bucket count from the catalog, or None when it is not bucketed."""
-    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if r.col_name == "Num Buckets":
-            return int(r.data_type)
-    return None
-
-
-def _split_name(table: str) -> tuple[str, str]:
-    parts = [p.strip("`") for p in table.split(".")]
-    return (parts[0], parts[1]) if len(parts) == 2 else ("default", parts[0])
+        touched = [r.part for r in batch.select("part").distinct().collect()]
+        stored = spark.table(table).where(F.col("part").isin(touched))
+        latest_versions(stored.unionByName(batch).drop("part")).select("*", part).write.parquet(f"{work}/merged")
+        merged = spark.read.parquet(f"{work}/merged")
+    # One task per partition writes it whole, and only the partitions written are replaced.
+    folder = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")
+    merged.repartition("part").write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop("part")
 
 
 # Versions of one key inside one file are first reduced in chunks of this many lines.
@@ -197,3 +164,31 @@ def status_transitions(conformed: DataFrame) -> DataFrame:
 
 __all__ = ["DEVICE_KEY", "SALES_COLUMNS", "latest_versions", "merge_into_table", "status_history", "status_transitions",
            "upsert_view"]
+
+
+def month_end_status(conformed: DataFrame) -> DataFrame:
+    """Device lines and devices per month and status, as the files received by each month's end told it.
+
+    Of a line's versions in a month only the last matters.  It adds the line to
+    its status from that month on and takes it away from the status it had, so
+    running sums over months give every month end without restating lines.
+    """
+    dated = conformed.withColumn("month", F.trunc("file_time", "month"))
+    first, last = dated.agg(F.min("month"), F.max("month")).first()
+    if first is None:
+        return dated.limit(0).select("month", "status", F.lit(0).cast("bigint").alias("lines"), F.lit(0).cast("bigint").alias("devices"))
+    monthly = dated.where("sales_order_id is not null and serial is not null").groupBy(*DEVICE_KEY, "month").agg(
+        F.max_by(F.struct("status", F.coalesce("quantity", F.lit(0)).alias("devices")), F.struct(*VERSION_ORDER)).alias("now"))
+    before = F.lag("now").over(Window.partitionBy(*DEVICE_KEY).orderBy("month"))
+    step = lambda state, sign: F.struct(state["status"].alias("status"), F.lit(sign).cast("bigint").alias("lines"),
+                                        (state["devices"] * sign).cast("bigint").alias("devices"))
+    moves = monthly.withColumn("before", before).select("month", F.inline(F.when(
+        F.col("before").isNotNull(), F.array(step(F.col("now"), 1), step(F.col("before"), -1))).otherwise(F.array(step(F.col("now"), 1)))))
+    totals = moves.groupBy("month", "status").agg(F.sum("lines").alias("lines"), F.sum("devices").alias("devices"))
+    months = F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("interval 1 month")))
+    calendar = totals.select("status").distinct().select(months.alias("month"), "status", F.lit(0).cast("bigint").alias("lines"),
+                                                         F.lit(0).cast("bigint").alias("devices"))
+    so_far = Window.partitionBy("status").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return totals.union(calendar).groupBy("month", "status").agg(F.sum("lines").alias("lines"), F.sum("devices").alias("devices")) \
+        .select("month", "status", F.sum("lines").over(so_far).alias("lines"), F.sum("devices").over(so_far).alias("devices")) \
+        .where("lines > 0")

@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.functions.schema import declared_columns
-from wharf.operators import quality, sales_reports
+from wharf.operators import quality, sales_reports, upsert
 from wharf.operators.conform import SALES_COLUMNS, conform_sales
 from wharf.operators.upsert import latest_versions, merge_into_table, status_history, status_transitions, upsert_view
 from wharf.session import new_work_dir
+from wharf.sinks.tables import quote_ident
 from wharf.tables import read_table
 
 
 def raw_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "salesdata", spread=True)
+    return read_table(spark, tables_dir, "salesdata")
 
 
 def conformed_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,11 +34,16 @@ def current_lines(spark: SparkSession, tables_dir: str, values: list[str] | None
 
 
 def upsert_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the sales records into a catalog table keyed by device line and return it."""
+    """Keep a catalog table of device lines: load the earlier half of the files, then merge the later half into it."""
     work = new_work_dir(spark, "sales-upsert")
     db = "wharf_sales_" + work.rsplit("-", 1)[-1]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    table = merge_into_table(spark, f"`{db}`.`device_lines`", conformed_sales(spark, tables_dir), work)
+    sales = conformed_sales(spark, tables_dir)
+    times = sales.select(F.unix_micros(F.col("file_time").cast("timestamp")).alias("at"))
+    middle = times.agg(F.percentile_approx("at", 0.5)).first()[0] or 0
+    late = F.coalesce(F.unix_micros(F.col("file_time").cast("timestamp")) > middle, F.lit(False))
+    for batch in (sales.where(~late), sales.where(late)):
+        table = merge_into_table(spark, f"`{db}`.`device_lines`", batch, work)
     return upsert_view(table)
 
 
@@ -68,6 +74,10 @@ def status_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_transitions(conformed_sales(spark, tables_dir))
 
 
+def month_end_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upsert.month_end_status(conformed_sales(spark, tables_dir))
+
+
 def customer_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.hot_key_share(conformed_sales(spark, tables_dir))
 
@@ -145,8 +155,9 @@ def quarantine(spark: SparkSession, tables_dir: str, database: str | None = None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.`salesdata`")
     spark.sql(f"DROP TABLE IF EXISTS `{db}`.`salesdata_quarantine`")
-    spark.sql(f"CREATE TABLE `{db}`.`salesdata` USING parquet LOCATION '{work}/outcome=good'")
-    spark.sql(f"CREATE TABLE `{db}`.`salesdata_quarantine` USING parquet LOCATION '{work}/outcome=reject'")
+    columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in flagged.drop("outcome").schema)
+    for table, outcome in (("salesdata", "good"), ("salesdata_quarantine", "reject")):  # either may have no row
+        spark.sql(f"CREATE TABLE `{db}`.`{table}` ({columns}) USING parquet LOCATION '{work}/outcome={outcome}'")
     rejects = spark.table(f"`{db}`.`salesdata_quarantine`")
     return rejects.select("source_file", "line_no", F.col("raw_reject_column").alias("column_name"),
                           F.col("raw_reject_reason").alias("reason"))
