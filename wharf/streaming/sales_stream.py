@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.operators.conform import SALES_COLUMNS, conformed_value
-from wharf.sources.files import relative_path
+from wharf.sources.files import relative_path, stored_path
 
 SALES_SCHEMA = ", ".join(f"`{c}` string" for c in SALES_COLUMNS)
 CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
@@ -36,7 +36,7 @@ def sales_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: in
         F.lit(session_zone), F.lit("UTC"), F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
     return reader.csv(inbox).select(
         *SALES_COLUMNS,
-        F.col("_metadata.file_path").alias("file_path"),
+        stored_path().alias("file_path"),
         landed.alias("file_time"),
     )
 
@@ -54,7 +54,8 @@ def with_line_numbers(batch: DataFrame) -> DataFrame:
     """
     rid = batch.withColumn("_rid", F.monotonically_increasing_id())
     firsts = rid.groupBy("file_path").agg(F.min("_rid").alias("_first"))
-    return rid.join(firsts, "file_path").withColumn("line_no", F.col("_rid") - F.col("_first") + 2) \
+    # One row per file of the batch, and a trigger bounds the files of a batch.
+    return rid.join(F.broadcast(firsts), "file_path").withColumn("line_no", F.col("_rid") - F.col("_first") + 2) \
         .drop("_rid", "_first")
 
 
@@ -108,68 +109,37 @@ def _committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
     return sorted(int(n) for n in names if n.isdigit())
 
 
-def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str,
-                         max_files_per_trigger: int = 32, state_partitions: int | None = None) -> None:
-    """Keep, over the whole stream, one row per distinct raw record: earliest landing and copies seen.
+def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str, max_files_per_trigger: int = 32) -> None:
+    """Reduce each batch of new files to one row per distinct raw record: earliest landing and copies seen.
 
-    A streaming aggregation keyed by the 19 raw cells holds per-record state
-    (use the RocksDB state store at scale).  Each micro-batch emits only the
-    records it changed (``update`` mode); they are written under their batch
-    id, and ``distinct_records`` keeps the newest version of each record.
-    ``state_partitions`` sets how many state partitions a new checkpoint gets
-    (the session's shuffle width by default); a checkpoint keeps its count.
+    No state is kept between batches: each is written under its batch id, and
+    ``distinct_records`` adds up what the batches hold of a record.
     """
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.conf.get(provider, None) or "HDFSBacked" in spark.conf.get(provider):
-        # Per-record state lives on local disk in RocksDB, not in executor memory.
-        spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-    if spark.conf.get(changelog, "false") == "false":
-        # Commit each batch as a changelog instead of a full snapshot upload.
-        spark.conf.set(changelog, "true")
-    agg = (
-        sales_file_stream(spark, inbox, max_files_per_trigger)
-        .groupBy(*SALES_COLUMNS)
-        .agg(F.min("file_time").alias("first_seen"), F.count("*").alias("copies"))
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        batch.groupBy(*SALES_COLUMNS).agg(F.min("file_time").alias("first_seen"), F.count("*").alias("copies")) \
+            .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
-    width = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(width)
-    if state_partitions:
-        spark.conf.set(width, str(state_partitions))
+    q = (
+        sales_file_stream(spark, inbox, max_files_per_trigger)
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
-        q = (
-            agg.writeStream.outputMode("update").foreachBatch(write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        try:
-            q.awaitTermination()
-        finally:
-            q.stop()
+        q.awaitTermination()
     finally:
-        spark.conf.set(width, previous)
+        q.stop()
 
 
 def distinct_records(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """The current state of every distinct record, typed: ids, status, customer, date, first_seen, copies."""
-    updates = spark.read.parquet(out)
+    """Every distinct record of the committed batches, typed: ids, status, customer, date, first_seen, copies."""
     committed = _committed_batches(spark, checkpoint)
-    latest = (
-        updates.where(F.col("batch_id").isin(committed))
+    records = (
+        spark.read.parquet(out).where(F.col("batch_id").isin(committed))
         .groupBy(*SALES_COLUMNS)
-        .agg(F.max_by(F.struct("first_seen", "copies"), "batch_id").alias("s"))
-    )
-    return latest.select(
-        conformed_value("sales_order_id").alias("sales_order_id"),
-        conformed_value("serial").alias("serial"),
-        conformed_value("status").alias("status"),
-        conformed_value("customer_id").alias("customer_id"),
-        conformed_value("sales_date").alias("sales_date"),
-        F.col("s.first_seen").alias("first_seen"),
-        F.col("s.copies").alias("copies"),
+        .agg(F.min("first_seen").alias("first_seen"), F.sum("copies").alias("copies"))
     )
+    typed = ["sales_order_id", "serial", "status", "customer_id", "sales_date"]
+    return records.select(*[conformed_value(c).alias(c) for c in typed], "first_seen", "copies")
