@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from wharf.functions.cells import blank_to_null, clean_id, date_format_of, is_bigint_text, is_number_text, sales_date, unquote
+from wharf.functions.cells import blank_to_null, clean_id, date_format_of, is_bigint_text, is_number_text, sales_date, strict_bigint, unquote
 from wharf.operators.conform import conformed_value
 
 
@@ -36,6 +36,12 @@ def test_sales_date_formats_and_impossible_dates(spark):
                     "invalid", "invalid", "null", "null"]
 
 
+def test_a_final_line_break_is_part_of_a_cell(spark):
+    assert one_col(spark, ["5\n", "-7\r\n", "8"], strict_bigint) == [None, None, 8]
+    assert one_col(spark, ["5\n", "1.5\n", "2"], is_number_text) == [False, False, True]
+    assert one_col(spark, ["2023-02-05\n"], sales_date) == [None]
+
+
 def test_number_shapes(spark):
     values = ["1", "+1", "-1", "1.5", "1e5", ".5", "NaN", "Infinity", " 1", "1d", "1e999"]
     assert one_col(spark, values, is_bigint_text) == [True, True, True] + [False] * 8

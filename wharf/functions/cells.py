@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The very end of a cell; ``$`` would also match before a last line break.
+END = r"(?![\s\S])"
 # An optional minus sign then ASCII digits: the shape of a BIGINT cell.
-SIGNED_DIGITS = r"^-?[0-9]+$"
+SIGNED_DIGITS = r"^-?[0-9]+" + END
 # An optional sign of either kind then digits, as type inference accepts it.
-ANY_SIGN_DIGITS = r"^[+-]?[0-9]+$"
+ANY_SIGN_DIGITS = r"^[+-]?[0-9]+" + END
 # A decimal or exponent literal: no spaces, no NaN or Infinity, no type suffix.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?" + END
 
 # The three ways a sales date is written, with the shape each must have.
 DATE_FORMATS = [
-    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("dd/MM/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+    ("yyyy-MM-dd", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + END),
+    ("dd/MM/yyyy", r"^[0-9]{2}/[0-9]{2}/[0-9]{4}" + END),
+    ("yyyy-MM-dd HH:mm:ss", r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}" + END),
 ]
 
 
@@ -39,11 +41,11 @@ def unquote(c: Column | str) -> Column:
 
     Apostrophes inside a value are kept, so ``O'Neil`` is unchanged.
     """
-    return F.regexp_replace(col_of(c), r"(?s)^'(.*)'$", "$1")
+    return F.regexp_replace(col_of(c), r"(?s)^'(.*)'" + END, "$1")
 
 
 def is_quoted(c: Column | str) -> Column:
-    return col_of(c).rlike(r"(?s)^'.*'$")
+    return col_of(c).rlike(r"(?s)^'.*'" + END)
 
 
 def strict_bigint(c: Column | str, pattern: str = SIGNED_DIGITS) -> Column:

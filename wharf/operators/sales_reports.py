@@ -23,11 +23,15 @@ def bin_stock(current: DataFrame) -> DataFrame:
 
 
 def order_totals(current: DataFrame) -> DataFrame:
-    """Per sales order: lines, devices, amount in the sold currency, currency count, status mix."""
+    """Per sales order: lines, devices, amount in the sold currency, currency count, status mix.
+
+    An amount that doesn't fit a bigint is null.
+    """
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
     return current.groupBy("sales_order_id").agg(
         F.count("*").alias("lines"),
         F.sum("quantity").alias("devices"),
-        F.sum(F.col("quantity") * F.col("price_sold_per_device")).alias("amount"),
+        F.try_sum(exact("quantity") * exact("price_sold_per_device")).try_cast("bigint").alias("amount"),
         # A handful of currencies per order: a set per group keeps this to one shuffle.
         F.size(F.collect_set("sold_currency")).cast("bigint").alias("currencies"),
         F.array_join(F.array_sort(F.collect_set("status")), ",").alias("status_mix"),
