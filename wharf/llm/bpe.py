@@ -22,7 +22,8 @@ from wharf.llm.text import map_texts
 
 HASH_BYTES = 8
 MEAN_WORDS = 64
-KEPT_CHUNKS = 50_000
+KEPT_CHUNKS = 10_000
+KEPT_PIECES = 400_000
 
 
 def chunks(text: str) -> list[str]:
@@ -42,6 +43,12 @@ def chunks(text: str) -> list[str]:
     return [raw[s:e].decode() for s, e in zip([0, *cuts], [*cuts, len(raw)])]
 
 
+def join(left: str, right: str) -> tuple[str, str]:
+    """The words on both sides of a cut."""
+    end = right.find(" ", 1)
+    return left[left.rfind(" ") + 1:], right if end < 0 else right[:end]
+
+
 class ChunkEncoder:
     """Encodes and decodes texts for one worker process, remembering a bounded number of chunks."""
 
@@ -57,8 +64,7 @@ class ChunkEncoder:
             self.known.clear()
         new = list(set().union(*parts).difference(self.known)) if parts else []
         self.known.update(zip(new, self.pieces.encode(new)))
-        joins = {(left[left.rfind(" ") + 1:], right[:right.find(" ", 1) if " " in right[1:] else None])
-                 for p in parts for left, right in zip(p, p[1:])}
+        joins = {join(left, right) for p in parts for left, right in zip(p, p[1:])}
         apart = self.pieces.encode([side for j in joins for side in j])
         agrees = {j: apart[2 * i] + apart[2 * i + 1] == joined
                   for i, (j, joined) in enumerate(zip(joins, self.pieces.direct([a + b for a, b in joins])))}
@@ -67,8 +73,7 @@ class ChunkEncoder:
             merged = part[:1]
             ids = [self.known[part[0]]]
             for chunk in part[1:]:
-                left = merged[-1]
-                if agrees.get((left[left.rfind(" ") + 1:], chunk[:chunk.find(" ", 1) if " " in chunk[1:] else None])):
+                if agrees.get(join(merged[-1], chunk)):
                     merged.append(chunk)
                     ids.append(self.known[chunk])
                 else:
@@ -84,7 +89,7 @@ class ChunkEncoder:
 
 @functools.cache
 def chunk_encoder(path: str) -> ChunkEncoder:
-    return ChunkEncoder(encoder(path))
+    return ChunkEncoder(encoder(path, KEPT_PIECES))
 
 
 def vocabulary(folder: str | None = None) -> str:

@@ -12,26 +12,36 @@ MEMO_PIECES = 1_000_000
 ID = np.dtype("<u4")
 #: A space or line feed between white space and more white space (or the end): the run around it is split as a whole.
 RUN = re.compile(r"\s[ \n](?:\s|\Z)")
+#: A comma or full stop that doesn't directly follow a letter or digit may belong to the signs before it.
+SIGNS = re.compile(r"[,.](?<![^\W_][,.])")
+
+
+def cut(text: str) -> list[str]:
+    """The pieces of a text without long runs of white space."""
+    marked = text.replace(" ", "\0 ").replace("\n", "\0\n")
+    if not SIGNS.search(text):
+        marked = marked.replace(",", "\0,").replace(".", "\0.")
+    return marked.split("\0")
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, where a piece is a word with the space or line feed before it.
+    """Encodes texts piece by piece, where a piece is a word with the space or line feed before it, or the signs after it.
 
-    A byte-level pre-tokenizer never joins a word to a following space, so the
-    ids of a text are those of its pieces in order. Texts where that does not
+    A byte-level pre-tokenizer never joins a word to a following space or sign,
+    so the ids of a text are those of its pieces in order. Texts where that does not
     hold (longer runs of white space, added tokens written out in the text) are
     encoded whole. The memo of pieces is emptied when it is full; it only saves
     time. Texts must be valid Unicode; results are ids as little-endian 32-bit
     integers.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, memo_pieces: int = MEMO_PIECES) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.memo: dict[str, bytes] = {}
-        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join(["\0", RUN.pattern, *map(re.escape, added)]))
+        self.memo_pieces = memo_pieces
+        self.special = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.feed = self.direct(["\n"])[0]
 
     def direct(self, texts: list[str]) -> list[bytes]:
@@ -54,8 +64,8 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, equal to ``direct(texts)``."""
-        split = [None if self.whole.search(t) else t.replace(" ", "\0 ").replace("\n", "\0\n").split("\0") for t in texts]
-        if len(self.memo) > MEMO_PIECES:
+        split = [None if RUN.search(t) or any(s in t for s in self.special) else cut(t) for t in texts]
+        if len(self.memo) > self.memo_pieces:
             self.memo.clear()
         new = set().union(*filter(None, split)).difference(self.memo)
         if new:
@@ -66,9 +76,9 @@ class PieceEncoder:
 
 
 @functools.cache
-def encoder(path: str) -> PieceEncoder:
-    """One encoder per process and vocabulary file."""
-    return PieceEncoder(path)
+def encoder(path: str, memo_pieces: int = MEMO_PIECES) -> PieceEncoder:
+    """One encoder per process and vocabulary file; it stays when a task ends, and so does its memo."""
+    return PieceEncoder(path, memo_pieces)
 
 
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
