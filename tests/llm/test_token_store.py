@@ -18,7 +18,7 @@ def test_grammar_round_trip(base):
     symbols, marks, grammar = compress(ids, last, base)
     assert len(symbols) < 0.8 * len(ids)
     assert (grammar.expand(symbols) == ids).all()
-    assert (np.cumsum(grammar.sizes()[symbols])[marks] == np.flatnonzero(last) + 1).all()
+    assert (np.cumsum(grammar.sizes[symbols])[marks] == np.flatnonzero(last) + 1).all()
 
 
 def test_grammar_of_tiny_input():

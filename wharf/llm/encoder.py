@@ -8,7 +8,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 1_600_000
 ID = np.dtype("<u4")
 #: A space or line feed between white space and more white space (or the end): the run around it is split as a whole.
 RUN = re.compile(r"\s[ \n](?:\s|\Z)")

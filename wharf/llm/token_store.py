@@ -34,7 +34,7 @@ from wharf.session import new_work_dir
 
 MAGIC = b"WTOK"
 HEAD = struct.Struct("<4s5I")
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 
 
 def pack(doc_ids: list[int | None], ids: list[np.ndarray], base: int) -> list[bytes]:
@@ -75,7 +75,7 @@ class Shard:
     def tokens(self, doc: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the shard's document number ``doc``; only the symbols that cover them are expanded."""
         found = self.symbols(self.ends[doc - 1] if doc else 0, self.ends[doc])
-        ends = np.cumsum(self.grammar.sizes()[found])
+        ends = np.cumsum(self.grammar.sizes[found])
         stop = int(ends[-1]) if stop is None else min(stop, int(ends[-1]))
         first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         before = int(ends[first - 1]) if first else 0
@@ -83,10 +83,10 @@ class Shard:
 
     def documents(self) -> Iterator[np.ndarray]:
         """The ids of each document in turn."""
-        sizes, at = self.grammar.sizes(), 0
+        sizes, at = self.grammar.sizes, 0
         while at < len(self.ends):  # some documents at a time, to bound memory
             begin = int(self.ends[at - 1]) if at else 0
-            stop = max(at + 1, int(np.searchsorted(self.ends, begin + SHARD_TOKENS // 8)))
+            stop = max(at + 1, int(np.searchsorted(self.ends, begin + SHARD_TOKENS // 4)))
             found = self.symbols(begin, int(self.ends[stop - 1]))
             ids = self.grammar.expand(found)
             yield from np.split(ids, np.cumsum(sizes[found])[self.ends[at:stop - 1] - begin - 1])
@@ -145,7 +145,7 @@ def read_tokens(files: DataFrame, id_col: str = "doc_id") -> DataFrame:
                 sizes, sums = [], []
                 for ids in shard.documents():
                     sizes.append(len(ids))
-                    sums.append(zlib.crc32(ids.astype(ID).tobytes()))
+                    sums.append(zlib.crc32(ids.astype(ID, copy=False)))
                 starts = start + np.cumsum([0, *sizes[:-1]])
                 yield pa.RecordBatch.from_arrays([pa.array(shard.doc_ids, pa.int64()), pa.array(starts, pa.int64()),
                                                   pa.array(sizes, pa.int64()), pa.array(sums, pa.int64())],
