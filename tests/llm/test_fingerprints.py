@@ -28,6 +28,17 @@ def test_report_matches_brute_force(spark, monkeypatch):
     assert np.mean([r.near_edited > r.near_next + 0.2 or r.near_next == 1 for r in long]) > 0.95
 
 
+def test_likeness_holds_across_lengths():
+    """A changed text stays like the original, whichever length either has."""
+    for n_chars in (120, 197, 250, 300, 600, 1200, 3000):
+        added, cut = [], []
+        for seed in range(40):
+            text = prose(seed, n_chars)[:n_chars]
+            added.append(fp.likeness(fp.simhash(text), fp.simhash(text + " harbour")))
+            cut.append(fp.likeness(fp.simhash(text), fp.simhash(fp.edited(text, "ten chars."))))
+        assert np.mean(added) > 0.85 and np.mean(cut) > 0.7, n_chars
+
+
 def test_one_row_none_and_rows_without_id(spark):
     docs = documents(spark, ["only one"])
     assert fp.fingerprint_report(spark, docs).first().near_next == 1

@@ -1,8 +1,10 @@
 """Document fingerprints by weighted SimHash, and a search for all that are close.
 
-Terms (neighbouring words, and runs of characters in short texts) vote on 128
-signed bits with their hash; frequent terms have more weight. The share of equal
-bits estimates the angle between two texts' term vectors.
+Terms (neighbouring words, and runs of characters) vote on 128 signed bits with
+their hash; frequent terms have more weight. Runs of characters tell short texts
+apart, and their weight fades smoothly with length, so texts of similar length are
+always compared by similar terms. The share of equal bits estimates the angle
+between two texts' term vectors.
 
 To find close fingerprints, the bits are cut into blocks. Each table moves other
 blocks to the front and keys its rows by them: two fingerprints within the
@@ -27,7 +29,8 @@ from wharf.llm.cells import cells
 from wharf.session import new_work_dir
 
 BITS = 128
-SHORT_CHARS, SHORT_RUN = 200, 3
+#: Runs of three characters weigh half as much as words in a text of this length, less in longer ones.
+HALF_CHARS = 200
 RADIUS = 3
 BLOCKS = 5
 GROUP_ROWS = 50_000
@@ -35,20 +38,38 @@ PART_ROWS = 5_000
 LEAST_KEY = -(1 << 63)
 
 
+def character_runs(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (16 bytes each) and counts of the distinct runs of three characters; a shorter line is one run."""
+    codes = np.frombuffer(line.ljust(3, "\0").encode("utf-32-le"), "<u4").astype(np.uint64)
+    runs, counts = np.unique(codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:], return_counts=True)
+    mixed = runs[:, None] * np.uint64(2) + np.arange(2, dtype=np.uint64)
+    for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = mixed * np.uint64(factor)
+        mixed ^= mixed >> np.uint64(31)
+    return mixed.astype("<u8").view(np.uint8), counts
+
+
+def votes(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each bit, the weights of the hashes that have it set less those of the others."""
+    total = np.zeros(BITS, np.float64)
+    for at in range(0, len(hashes), 1 << 14):
+        signed = 2 * np.unpackbits(hashes[at:at + (1 << 14)], axis=1).astype(np.float32) - 1
+        total += np.einsum("i,ij->j", weights[at:at + (1 << 14)], signed)
+    return total
+
+
 def simhash(text: str) -> np.ndarray:
     """The 128 bits of a text's fingerprint as 16 bytes; a text without words has none set."""
     words = text.lower().split()
-    terms = Counter(map(" ".join, zip(words, words[1:])))
-    if len(text) < SHORT_CHARS and words:
-        line = " ".join(words)
-        terms.update(line[i:i + SHORT_RUN] for i in range(max(1, len(line) - SHORT_RUN + 1)))
-    votes = np.zeros(BITS, np.float64)
-    names, weights = list(terms), 1 + np.log(np.fromiter(terms.values(), np.float32, len(terms)))
-    for at in range(0, len(names), 1 << 14):
-        hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, names[at:at + (1 << 14)])), np.uint8)
-        signed = 2 * np.unpackbits(hashes.reshape(-1, BITS // 8), axis=1).astype(np.float32) - 1
-        votes += np.einsum("i,ij->j", weights[at:at + (1 << 14)], signed)
-    return np.packbits(votes > 0)
+    if not words:
+        return np.zeros(BITS // 8, np.uint8)
+    weight = lambda counts: 1 + np.log(counts.astype(np.float32))
+    line = " ".join(words)
+    runs, counts = character_runs(line)
+    total = votes(runs, weight(counts)) * HALF_CHARS / (HALF_CHARS + len(line))
+    pairs = Counter(map(" ".join, zip(words, words[1:])))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, pairs)), np.uint8).reshape(-1, BITS // 8)
+    return np.packbits(total + votes(hashes, weight(np.fromiter(pairs.values(), np.int64, len(pairs)))) > 0)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
