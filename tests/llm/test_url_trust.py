@@ -71,5 +71,16 @@ def test_trust_follows_links_and_distrust_runs_back(spark):
     assert {h for h, r in rows.items() if r.verdict == "block"} == {"bad.com", "farm.net", "linker.net"}
 
 
+def test_ranks_settle_however_far_hosts_are(spark, scratch):
+    chain = {(f"h{i}", f"h{i + 1}"): 1 for i in range(12)}
+    circle = {("a", "b"): 1, ("b", "a"): 2, ("b", "c"): 1, ("c", "a"): 1}
+    edges, seeds = chain | circle, {"h0": 1.0, "a": 0.5}
+    links = spark.createDataFrame([(*e, n) for e, n in edges.items()], "source string, target string, links long")
+    ranks = url_trust.spread(spark, links, spark.createDataFrame(list(seeds.items()), "host string, rank double"), scratch)
+    got = {r.host: r["rank"] for r in ranks.collect()}
+    assert got == pytest.approx(plain_ranks(edges, seeds, 300), abs=1e-5)
+    assert [got[f"h{i}"] for i in range(13)] == pytest.approx([0.15 * 0.85 ** i for i in range(13)])
+
+
 def test_empty_table(spark):
     assert url_trust.judge_pages(spark, spark.createDataFrame([], "page_id long, url string, html string"), rounds=1).count() == 0

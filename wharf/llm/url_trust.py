@@ -8,6 +8,7 @@ personalised PageRanks, computed with DataFrame joins only.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from wharf.session import new_work_dir
 
 DAMPING = 0.85
-ROUNDS = 8
+#: Ranks have settled when a round changes them by no more than this in total.
+LEAST_CHANGE = 1e-6
 #: A host is blocked where its distrust is more than this many times its trust.
 TOLERANCE = 1.0
 
@@ -70,28 +72,35 @@ def host_links(pages: DataFrame) -> DataFrame:
         .where("source <> '' and target <> '' and source <> target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame, folder: str, rounds: int = ROUNDS) -> DataFrame:
+def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame, folder: str, rounds: int | None = None) -> DataFrame:
     """Personalised PageRank over ``links``, from ``source`` to ``target``: ``host`` and ``rank`` of every host reached.
 
     A host passes on the damped part of its rank in proportion to its links, and
     each seed (``host``, ``rank``) keeps getting the rest of its own. Ranks are
     not scaled to sum to one, so those from different seeds can be compared.
-    Every round is written as a table, so neither lost executors nor a long
+    Each round passes on what the one before it added, until no new host is
+    reached and the ranks have settled, or for ``rounds`` rounds if given. Every round is written as a table, so neither lost executors nor a long
     lineage make it start anew.
     """
     shares = links.join(links.groupBy("source").agg(F.sum("links").alias("total")), "source") \
         .select("source", "target", (F.col("links") / F.col("total") * DAMPING).alias("share"))
-    ranks = seeds
-    for turn in range(rounds):
-        passed = shares.join(ranks, F.col("source") == F.col("host")) \
-            .select(F.col("target").alias("host"), (F.col("rank") * F.col("share")).alias("rank"))
-        passed.union(seeds.select("host", F.col("rank") * (1 - DAMPING))).groupBy("host").agg(F.sum("rank").alias("rank")) \
+    own = F.col("rank") * (1 - DAMPING)
+    ranks = seeds.select("host", own.alias("rank"), own.alias("added"))
+    for turn in itertools.count() if rounds is None else range(rounds):
+        passed = shares.join(ranks.where("added > 0"), F.col("source") == F.col("host")) \
+            .select(F.col("target").alias("host"), (F.col("added") * F.col("share")).alias("added"))
+        ranks.select("host", "rank", F.lit(0.0).alias("added"), F.lit(False).alias("fresh")) \
+            .union(passed.select("host", "added", "added", F.lit(True))) \
+            .groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"), F.min("fresh").alias("fresh")) \
             .write.parquet(f"{folder}/{turn}")
         ranks = spark.read.parquet(f"{folder}/{turn}")
-    return ranks
+        change = ranks.agg(F.sum("added").alias("total"), F.max("fresh").alias("reached")).first()
+        if not change.reached and (change.total or 0) <= LEAST_CHANGE:
+            break
+    return ranks.select("host", "rank")
 
 
-def judge_pages(spark: SparkSession, pages: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int = ROUNDS,
+def judge_pages(spark: SparkSession, pages: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int | None = None,
                 tolerance: float = TOLERANCE) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that fits, and the ``verdict`` (``allow`` or ``block``) of every page.
 
