@@ -30,6 +30,15 @@ def test_short_content_is_not_compared_and_odd_rows(spark, scratch):
     assert web_archive.archive_pages(spark, pages.limit(0)).count() == 0
 
 
+def test_pages_stored_again_with_other_content(spark):
+    rows = [(1, "old"), (1, "new"), (1, "both"), (2, "new"), (3, "both"), (3, "last")]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in rows], "page_id long, url string, html string")
+    got = web_archive.archive_pages(spark, pages).collect()
+    refers = {(1, "new"): 2, (1, "both"): 3}
+    assert sorted((r.page_id, r.payload_digest, r.record_type, r.refers_to or 0) for r in got) == sorted(
+        (i, web_archive.digest(h.encode()), "revisit" if (i, h) in refers else "response", refers.get((i, h), 0)) for i, h in rows)
+
+
 @pytest.fixture(params=[None, 20])
 def package(request, scratch, monkeypatch):
     """A package, once as usual and once with every size and place in ZIP64 fields."""

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.storage import locate, new_file
@@ -127,16 +127,21 @@ def read_package(uri: str) -> Iterator[Record]:
             yield from_record(block[at - start:at - start + size])
 
 
+def content_digest(html: Column) -> Column:
+    return F.sha1(F.encode(F.coalesce(html, F.lit("")), "UTF-8"))
+
+
 def repeated_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose content a page with a larger id has too.
+    """``page_id``, ``digest`` and ``refers_to`` of pages whose content a page with a larger id has too.
 
-    ``pages`` has ``page_id`` and ``html``. Content of under ``least_bytes`` bytes
+    ``pages`` has ``page_id`` and ``html``; an id may occur with several contents,
+    which the digest tells apart. Content of under ``least_bytes`` bytes
     isn't compared. Only ids and digests are shuffled.
     """
     body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    known = pages.where(F.length(body) >= least_bytes).select("page_id", F.sha1(body).alias("digest"))
+    known = pages.where(F.length(body) >= least_bytes).select("page_id", content_digest(F.col("html")).alias("digest"))
     shared = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return known.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return known.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_archive(spark: SparkSession, pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
@@ -168,7 +173,8 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str, least_byte
 
     repeated_pages(pages, least_bytes).write.parquet(f"{folder}/repeated")
     repeated = spark.read.parquet(f"{folder}/repeated")  # its size on disk tells Spark whether to broadcast it
-    pages.select(F.col("page_id").cast("long"), "url", "html").join(repeated, "page_id", "left") \
+    pages.select(F.col("page_id").cast("long"), "url", "html", content_digest(F.col("html")).alias("digest")) \
+        .join(repeated, ["page_id", "digest"], "left") \
         .select("page_id", "url", "html", "refers_to").mapInArrow(run, "path string, records long").write.parquet(f"{folder}/files")
     return spark.read.parquet(f"{folder}/files")
 
