@@ -61,9 +61,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
-def test_rows_without_id_stay_and_empty_tables_work(spark):
-    docs = documents(spark, [prose(1, 80)] * 3).selectExpr("nullif(doc_id, 1) doc_id", "text")
-    assert near_dedup.drop_near_duplicates(spark, docs).count() == 2
+def test_one_row_stays_whatever_the_ids_and_empty_tables_work(spark):
+    rows = [(None, prose(1, 80)), (5, prose(1, 80)), (5, prose(1, 80)), (5, prose(2, 80)), (7, prose(3, 80)), (7, prose(1, 80)),
+            (None, prose(4, 80)), (None, prose(4, 80)), (None, prose(5, 80))]
+    kept = near_dedup.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == sorted(
+        [(5, prose(1, 80)), (5, prose(2, 80)), (7, prose(3, 80)), (0, prose(4, 80)), (0, prose(5, 80))])
+    assert near_dedup.drop_near_duplicates(spark, documents(spark, [])).count() == 0
     assert near_dedup.near_duplicates(spark, documents(spark, [])).count() == 0
 
 

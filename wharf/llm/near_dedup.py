@@ -167,10 +167,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id"
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
-    Rows that share an id stand or fall together; rows without an id stay.
+    Rows are told apart by a number of their own, so repeated and missing ids do
+    no harm. A row without an id stays only where its whole group has none.
     """
-    extra = near_duplicates(spark, docs, id_col, text_col, shingle_words, radius) \
-        .where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(extra, id_col, "left_anti")
+    work = new_work_dir(spark, "distinct-docs")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    place = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
+    extra = near_duplicates(spark, rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text",
+                            shingle_words, radius).where("place.row <> component_id.row").select(F.col("place.row").alias("__row"))
+    return rows.join(extra, "__row", "left_anti").drop("__row")
