@@ -3,6 +3,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.rows import odd_texts, prose
 from wharf.llm import mixing
@@ -68,6 +69,15 @@ def test_the_mix_repeats_rows_and_reruns_agree(spark):
     assert count == {i: c for i, c in plan.items() if c}
 
 
+def test_rows_without_id_or_with_the_same_are_taken_as_planned(spark):
+    docs = corpus(spark, 900).selectExpr("if(doc_id % 3 = 1, null, doc_id % 50) doc_id", "text", "source")
+    total = lambda rows, words: {r.source: r.n for r in rows.groupBy("source").agg(F.sum(words).alias("n")).collect() if r.n}
+    mixed = mixing.mix(spark, docs)
+    assert total(mixed, mixing.n_words(F.col("text"))) == total(mixing.plan_mix(spark, docs), F.col("size") * F.col("copies"))
+    again = mixing.mix(spark, docs.repartition(5))
+    assert mixed.exceptAll(again).count() == again.exceptAll(mixed).count() == 0
+
+
 def test_empty_table_and_texts_without_words(spark):
     docs = corpus(spark, 9)
     assert mixing.plan_mix(spark, docs.limit(0)).count() == 0

@@ -60,16 +60,18 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
 
 
 def plan_mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-             seed: int = SEED, **shares) -> DataFrame:
+             seed: int = SEED, row_col: str | None = None, **shares) -> DataFrame:
     """How often the mix takes each document: id, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies``.
 
     The same table and seed give the same mix, however the rows are spread. Null
     and blank texts have size 0 and add no words; a null source is a source of
-    its own; repeated rows are documents of their own.
+    its own; repeated rows are documents of their own. ``row_col``, if given, tells
+    rows with equal ids apart; it orders them and is returned too.
     """
     work = new_work_dir(spark, "mix")
     size = F.col("size")
-    docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size")) \
+    row = ["row"] if row_col else []
+    docs.select(*[F.col(row_col).alias(r) for r in row], F.col(id_col).alias("id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size")) \
         .select("*", F.floor(F.log2(size + 1) * STEPS).cast("int").alias("range"),
                 F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(PARTS)).cast("int").alias("part")) \
         .write.parquet(f"{work}/sizes")
@@ -79,27 +81,32 @@ def plan_mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_
     goals = targets(counts.groupBy("source").agg(F.sum("words").alias("source_size")), **shares)
     before = Window.partitionBy("source").orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*cell, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy("size", F.xxhash64("id", F.lit(seed)), "id"))
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("size", F.xxhash64("id", F.lit(seed)), "id", *row))
     same = lambda a, b, names: [F.col(f"{a}.{n}").eqNullSafe(F.col(f"{b}.{n}")) for n in names]
     placed = sized.withColumn("place", place).alias("d").join(starts.alias("c"), same("d", "c", cell)) \
-        .select("d.id", "d.source", "d.size", (F.col("start") + F.col("place")).alias("place"))
+        .select(*[f"d.{r}" for r in row], "d.id", "d.source", "d.size", (F.col("start") + F.col("place")).alias("place"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     # a multiple of a power of two, so that a rate of exactly 2 always crosses two whole numbers
     offset = F.pmod(F.xxhash64("s.source", F.lit(seed)), F.lit(1 << 16)) / F.lit(float(1 << 16))
     copies = F.floor(F.col("place") * rate + offset) - F.floor((F.col("place") - 1) * rate + offset)
     return placed.alias("d").join(goals.alias("s"), same("d", "s", ["source"])) \
-        .select(F.col("d.id").alias(id_col), "d.source", "size", "source_size", "target", copies.cast("long").alias("copies"))
+        .select(*[F.col(f"d.{r}").alias(row_col) for r in row], F.col("d.id").alias(id_col), "d.source", "size", "source_size",
+                "target", copies.cast("long").alias("copies"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         seed: int = SEED, **shares) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
 
-    Rows are told apart by id; of rows that share one, or have none, each is
-    taken as often as the plan takes the first of them.
+    Rows are told apart by a key of their own, so those that share an id, or have
+    none, are each taken as planned. The key starts with a hash of the text, which
+    keeps the choice among them the same however the rows are spread.
     """
-    planned = plan_mix(spark, docs, id_col, text_col, source_col, seed, **shares) \
-        .groupBy(F.col(id_col).alias("__id")).agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    work = new_work_dir(spark, "mixed-docs")
+    docs.withColumn("__row", F.struct(F.xxhash64(text_col).alias("text"), F.monotonically_increasing_id().alias("number"))) \
+        .write.parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    planned = plan_mix(spark, rows, id_col, text_col, source_col, seed, "__row", **shares).where("copies > 0") \
+        .select("__row", F.col("copies").alias("__copies"))
     again = F.explode(F.sequence(F.lit(1), F.col("__copies")))
-    return docs.join(planned, F.col(id_col).eqNullSafe(F.col("__id"))).select(*[docs[c] for c in docs.columns], again.alias("__n")) \
-        .drop("__n")
+    return rows.join(planned, "__row").withColumn("__n", again).drop("__row", "__copies", "__n")
