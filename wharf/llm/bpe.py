@@ -1,7 +1,8 @@
 """Encoding and decoding documents with a byte-level BPE vocabulary, reusing chunks that documents share.
 
 A rolling hash over the text picks the cuts, so a passage is cut alike wherever
-it stands and each distinct chunk is encoded once per worker. A cut could in
+it stands, and each worker reuses the chunks it remembers. It remembers a bounded
+number and then starts anew, so a shared chunk may be encoded again. A cut could in
 principle change the ids around it, so every join is checked: the words on both
 sides are encoded together, and where that differs from the two chunks' own
 ids the chunks are merged and encoded as one, until all joins agree.
