@@ -44,3 +44,9 @@ def test_labels_of_one_kind_or_none(spark):
 def test_buckets_ignore_case_and_signs():
     assert set(toxicity.buckets("You, BAD thing!")) == set(toxicity.buckets("you bad  thing"))
     assert len(toxicity.buckets("")) == 0
+
+
+def test_a_large_sample_is_learned_from(spark, monkeypatch):
+    docs = spark.range(6000).selectExpr("id doc_id", "concat('text ', id) text")
+    monkeypatch.setattr(toxicity, "learn", lambda texts, toxic: (len(texts), int(toxic.sum())))
+    assert toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")) == (6000, 3000)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from wharf.llm.text import map_texts
 
 SIZES = (4, 5, 6)
 BITS = 20
-FIT_ROWS = 4_000
+FIT_ROWS = 8_000
 #: Standard errors by which a log ratio must differ from zero.
 SURE = 3.0
 RIDGE = 1e-3
@@ -106,9 +107,10 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def work(found: list[str]) -> list[pa.Array]:
         return [pa.array([np.unique(buckets(t)).tobytes() for t in found], pa.binary())]
 
-    got = map_texts(texts, ["id", "toxic"], "text", "buckets binary", lambda: work).collect()
-    got.sort(key=lambda r: (r.id, r.toxic, r.buckets))
-    return learn([np.frombuffer(r.buckets, np.int32) for r in got], np.array([r.toxic for r in got], bool))
+    got = map_texts(texts, ["id", "toxic"], "text", "buckets binary", lambda: work).toArrow()
+    ids, toxic, found = got["id"].to_pylist(), got["toxic"].to_pylist(), [b.as_buffer() for b in got["buckets"]]  # not copied
+    order = sorted(range(len(ids)), key=lambda i: (ids[i], toxic[i], xxhash.xxh3_128_digest(found[i])))
+    return learn([np.frombuffer(found[i], np.int32) for i in order], np.array([toxic[i] for i in order], bool))
 
 
 def score(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:
