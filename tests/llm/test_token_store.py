@@ -21,6 +21,15 @@ def test_grammar_round_trip(base):
     assert (np.cumsum(grammar.sizes[symbols])[marks] == np.flatnonzero(last) + 1).all()
 
 
+def test_a_rare_pair_hides_a_frequent_one_for_one_round_only():
+    bucket = lambda left, right: (np.uint32(left << 16) | np.atleast_1d(np.asarray(right, np.uint32))) * np.uint32(0x9E3779B9) >> np.uint32(12)
+    others = np.arange(5000, dtype=np.uint32)
+    left, right = next((a, int(b[0])) for a in range(3, 5000) if len(b := np.flatnonzero(bucket(a, others) == bucket(1, 2))))
+    ids = np.array([s for i in range(100) for s in (1, 2, 4000 + i)] + [left, right], np.uint32)
+    symbols, _, grammar = compress(ids, np.arange(len(ids)) == len(ids) - 1, 5000)
+    assert len(symbols) == len(ids) - 100 and (grammar.expand(symbols) == ids).all()
+
+
 def test_grammar_of_tiny_input():
     for n in (1, 2):
         symbols, _, grammar = compress(np.zeros(n, np.uint32), np.ones(n, bool), 9)

@@ -51,15 +51,16 @@ class Grammar:
         return np.concatenate([np.ones(self.base, np.int64), self.lengths.astype(np.int64)])
 
 
-def frequent_pairs(pairs: np.ndarray, open_: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def frequent_pairs(pairs: np.ndarray, open_: np.ndarray, most: int, turn: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Up to ``most`` frequent pairs, the positions where one stands and its number there.
 
     Pairs are counted in hash buckets, and a bucket speaks for one of its pairs;
-    another that shares it gets its turn in a later round. ``open_`` tells where
-    a pair may stand.
+    another that shares it gets its turn in a later round, as each ``turn`` deals
+    the pairs to other buckets. ``open_`` tells where a pair may stand.
     """
     bits = 8 * pairs.itemsize
-    bucket = (pairs * pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits) | 1)) >> pairs.dtype.type(bits - BUCKET_BITS)
+    factor = (0x9E3779B97F4A7C15 >> (64 - bits) | 1) * (2 * turn + 1) % (1 << bits)
+    bucket = (pairs * pairs.dtype.type(factor)) >> pairs.dtype.type(bits - BUCKET_BITS)
     counts = np.bincount(bucket.view(np.int64) if bits == 64 else bucket, minlength=1 << BUCKET_BITS)
     least = max(LEAST_USES, int(np.partition(counts, -most)[-most]))
     at = np.flatnonzero((counts >= least)[bucket] & open_)
@@ -93,9 +94,9 @@ def compress(ids: np.ndarray, last: np.ndarray, base: int, rounds: int = ROUNDS)
         if len(symbols) < 2:
             break
         pairs = symbols[:-1] << half | symbols[1:]
-        codes, at, rule = frequent_pairs(pairs, ~last[:-1], room // rounds)
+        codes, at, rule = frequent_pairs(pairs, ~last[:-1], room // rounds, turn)
         if not len(codes):
-            break
+            continue
         # of overlapping pairs every other one is taken, from the left
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)
         place = np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))
