@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wharf.llm import bpe, fingerprints, language, mixing, near_dedup, quality_rules, token_store, toxicity, url_trust, web_archive
+from wharf.llm import (bpe, collocations, fingerprints, language, line_dedup, mixing, near_dedup, quality_rules, token_store, toxicity, url_trust,
+                       web_archive, whitening)
 from wharf.tables import read_table
 
 
@@ -69,3 +70,19 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, digest and record type of every page, read back from the web archive written for it."""
     return web_archive.archive_pages(spark, read_table(spark, tables_dir, "pages"))
+
+
+def phrase_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(spark, read_table(spark, tables_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, lines dropped because later documents hold them too, and a digest of what stays."""
+    found = line_dedup.line_report(spark, read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whitened coordinates of every embedding on the leading principal components."""
+    return whitening.whiten(spark, read_table(spark, tables_dir, "embeddings"))
