@@ -78,3 +78,22 @@ def test_distinct_records_stream_counts_copies_across_files(spark, scratch):
     got = rows(distinct_records(spark, out, ckpt).select("sales_order_id", "status", "copies",
                                                           F.col("first_seen").cast("timestamp").cast("long")))
     assert got == srt([(1, "sold", 3, 1_700_000_000), (2, "sold", 1, 1_700_000_000), (2, "returned", 1, 1_700_000_500)])
+
+
+def test_batches_count_after_spark_has_dropped_their_commits(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    for i in range(9):
+        write_sales_file(inbox, f"{i}.csv", [record(str(i), "1")], 1_700_000_000 + i)
+    kept = spark.conf.get("spark.sql.streaming.minBatchesToRetain")
+    spark.conf.set("spark.sql.streaming.minBatchesToRetain", "3")
+    try:
+        run_incremental_ingest(spark, inbox, f"{scratch}/all", f"{scratch}/c1", max_files_per_trigger=1)
+        run_distinct_records(spark, inbox, f"{scratch}/distinct", f"{scratch}/c2", max_files_per_trigger=1)
+    finally:
+        spark.conf.set("spark.sql.streaming.minBatchesToRetain", kept)
+    commits = [n for n in os.listdir(f"{scratch}/c1/commits") if n.isdigit()]
+    assert len(commits) < 9
+    # Made up: a batch that was written but never committed.
+    shutil.copytree(f"{scratch}/all/batch_id=0", f"{scratch}/all/batch_id=9")
+    assert sorted(r[0] for r in loaded_sales(spark, f"{scratch}/all", f"{scratch}/c1").select("sales_order_id").collect()) == list(range(9))
+    assert sorted(r[0] for r in distinct_records(spark, f"{scratch}/distinct", f"{scratch}/c2").select("sales_order_id").collect()) == list(range(9))

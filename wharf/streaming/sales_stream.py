@@ -97,16 +97,19 @@ def run_incremental_ingest(spark: SparkSession, inbox: str, target: str, checkpo
 
 def loaded_sales(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
     """Rows of committed batches only (a batch folder without a commit is ignored)."""
-    committed = _committed_batches(spark, checkpoint)
-    df = spark.read.parquet(target)
-    return df.where(F.col("batch_id").isin(committed)).drop("batch_id")
+    return _committed(spark, target, checkpoint).drop("batch_id")
 
 
-def _committed_batches(spark: SparkSession, checkpoint: str) -> list[int]:
-    """Batch ids with a commit entry in the checkpoint (the file names of ``commits/``)."""
+def _committed(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
+    """What the committed batches wrote into ``folder``.
+
+    Batches commit in order, so all up to the newest entry of ``commits/`` count;
+    Spark deletes the older entries (``spark.sql.streaming.minBatchesToRetain``).
+    """
     commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits")
     names = [p.rsplit("/", 1)[-1] for p in commits.inputFiles()]
-    return sorted(int(n) for n in names if n.isdigit())
+    newest = max((int(n) for n in names if n.isdigit()), default=-1)
+    return spark.read.parquet(folder).where(F.col("batch_id") <= newest)
 
 
 def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str, max_files_per_trigger: int = 32) -> None:
@@ -135,9 +138,8 @@ def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint:
 
 def distinct_records(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
     """Every distinct record of the committed batches, typed: ids, status, customer, date, first_seen, copies."""
-    committed = _committed_batches(spark, checkpoint)
     records = (
-        spark.read.parquet(out).where(F.col("batch_id").isin(committed))
+        _committed(spark, out, checkpoint)
         .groupBy(*SALES_COLUMNS)
         .agg(F.min("first_seen").alias("first_seen"), F.sum("copies").alias("copies"))
     )
