@@ -22,8 +22,9 @@ def stage_records(df: DataFrame, folder: str, partition_col: str) -> str:
 
     Fields holding a comma, quote or newline are quoted with quotes doubled;
     nulls are written as nothing and empty strings as ``""``; spaces are kept.
+    Spark spreads each partition over as many files as its size needs.
     """
-    df.write.mode("errorifexists").options(**STAGE_OPTIONS).partitionBy(partition_col).csv(folder)
+    df.hint("rebalance", partition_col).write.mode("errorifexists").options(**STAGE_OPTIONS).partitionBy(partition_col).csv(folder)
     return folder
 
 

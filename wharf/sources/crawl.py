@@ -15,6 +15,7 @@ import math
 import re
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,16 +111,45 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def distinct_names(names: list[str]) -> list[str]:
+    """``names`` with a number added to each that an earlier one equals, ignoring case: ``id, ID`` gives ``id, ID_2``."""
+    given: set[str] = set()
+    out = []
+    for name in names:
+        n, tried = 1, name
+        while tried.lower() in given:
+            n += 1
+            tried = f"{name}_{n}"
+        given.add(tried.lower())
+        out.append(tried)
+    return out
+
+
+def register_all(spark: SparkSession, database: str, tables: list[CrawledTable]) -> dict[str, str]:
+    """Register every crawled table; one that fails doesn't stop the others. Returns the errors by table name."""
+    errors = {}
+    for table in tables:
+        try:
+            register(spark, database, table)
+        except AnalysisException as exc:
+            errors[table.name] = str(exc)
+    return errors
+
+
 def register(spark: SparkSession, database: str, table: CrawledTable, dialect: Dialect = Dialect()) -> str:
     """Create (or replace) a view of the folder's ``*.csv`` files with the crawled columns, ``partition_0`` included.
 
+    Columns that a header names more than once get distinct names (``distinct_names``).
+
     The partition column is not stored in the files: the view derives it from
     each row's file path, over a CSV table named after the view with ``__files``.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     view = f"{quote_ident(database)}.{quote_ident(table.name)}"
     files = f"{quote_ident(database)}.{quote_ident(table.name + '__files')}"
-    data_cols = ", ".join(f"{quote_ident(n)} {t}" for n, t in table.columns if n != PARTITION_COLUMN)
+    # The last column is the partition column; a file may have a column of that name too.
+    names = distinct_names([PARTITION_COLUMN, *[n for n, _ in table.columns[:-1]]])[1:]
+    data_cols = ", ".join(f"{quote_ident(n)} {t}" for n, (_, t) in zip(names, table.columns))
     opts = {**dialect.options(), "header": str(table.has_header).lower(), **CSV_FILES}
     spark.sql(f"DROP VIEW IF EXISTS {view}")
     spark.sql(f"DROP TABLE IF EXISTS {files}")

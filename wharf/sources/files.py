@@ -9,8 +9,11 @@ on where the zone is mounted.
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
+from collections.abc import Iterator
+from typing import BinaryIO
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 LANDING_DATASET = r"^landing/([^/]+)/"
 #: Reader options for all ``.csv`` files at any depth of a folder.
 CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+#: Bytes read at once while looking for the end of a file's first line.
+HEAD_BYTES = 1 << 16
 
 
 def _strip_scheme(path: str) -> str:
@@ -62,6 +67,16 @@ def _modified(spark: SparkSession, path: str) -> float:
     return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).getModificationTime() / 1000
 
 
+def _index_names(found: DataFrame) -> DataFrame:
+    """``full_path`` of every file in the index of ``found``; the names don't pass through Python."""
+    spark, jvm = found.sparkSession, found.sparkSession._jvm
+    index = found._jdf.inputFiles()
+    names = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, len(index))
+    jvm.java.lang.System.arraycopy(index, 0, names, 0, len(index))
+    rows = spark._jsparkSession.createDataset(jvm.java.util.Arrays.asList(names), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(rows.toDF(), spark).select(F.url_decode(F.regexp_replace("value", r"\+", "%2B")).alias("full_path"))
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (any depth): ``path`` (relative), ``full_path``, ``bytes``, ``modified_at``.
 
@@ -72,7 +87,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     """
     found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal(root))
     filled = found.select(F.col("path").alias("full_path"), F.col("length").alias("bytes"), F.col("modificationTime").alias("modified_at"))
-    names = spark.createDataFrame([(unquote(p),) for p in found.inputFiles()], "full_path string")
+    names = _index_names(found)
     bare = lambda df: df.withColumn("bare", F.regexp_replace("full_path", SCHEME, ""))
     empty = [(r.full_path, 0, _modified(spark, r.full_path))
              for r in bare(names).join(bare(filled).select("bare"), "bare", "left_anti").collect()]
@@ -108,13 +123,32 @@ def record_counts(spark: SparkSession, root: str, files: DataFrame, header: bool
     return _counted(files, rows, root, "records")
 
 
+def open_stored(path: str) -> fs.NativeFile:
+    """A stream over one stored file, in any store that Arrow can open; ``s3a`` means the same store as ``s3``."""
+    store, inside = fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", re.sub(r"^s3a://", "s3://", path)))
+    return store.open_input_stream(inside)
+
+
+def head_of(stream: BinaryIO) -> bytes | None:
+    """The first line of a file without its line end; null if the file is empty. Reads on in small steps until the line ends."""
+    head = b""
+    while b"\n" not in head and (more := stream.read(HEAD_BYTES)):
+        head += more
+    return re.sub(rb"\r\Z", b"", head.split(b"\n", 1)[0]) if head else None
+
+
 def first_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
-    """The first physical line of each file (CR/LF removed) as ``first_line``; null for an empty file.
+    """The first physical line of each of ``files`` (CR/LF removed) as ``first_line``; null for an empty file.
 
-    Only the first split of each file is read, and one line per file and task
-    is shuffled.
+    Tasks open a share of the files each and read only their heads.
     """
-    rows = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(literal(root)).where("_metadata.file_block_start = 0") \
-        .select(row_path(root).alias("path"), F.regexp_replace("value", r"\r\z", "").alias("line"), F.monotonically_increasing_id().alias("place"))
-    heads = rows.groupBy("path").agg(F.min_by("line", "place").alias("first_line"))
-    return files.join(heads, "path", "left").select("path", "first_line")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines = []
+            for path in batch.column(1).to_pylist():
+                with open_stored(path) as stream:
+                    lines.append(head_of(stream))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lines, pa.binary())], ["path", "line"])
+
+    heads = files.select("path", "full_path").repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, "path string, line binary")
+    return heads.select("path", F.col("line").cast("string").alias("first_line"))
