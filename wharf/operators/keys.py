@@ -30,10 +30,9 @@ def _profile(tables: dict[str, DataFrame]) -> dict[tuple[str, str], tuple[int, i
     """Per column: its table's rows, its filled cells, and about how many distinct values it has."""
     found = {}
     for name, rows in tables.items():
-        cells = [key_value(c) for c in rows.columns]
-        r = rows.agg(F.count(F.lit(1)), *[F.count(c) for c in cells], *[F.approx_count_distinct(c, COUNT_ERROR) for c in cells]).first()
-        for i, c in enumerate(rows.columns):
-            found[name, c] = (r[0], r[1 + i], r[1 + len(cells) + i])
+        cells = rows.select(F.posexplode(F.array(*[key_value(c) for c in rows.columns])).alias("at", "value"))
+        for r in cells.groupBy("at").agg(F.count("*"), F.count("value"), F.approx_count_distinct("value", COUNT_ERROR)).collect():
+            found[name, rows.columns[r.at]] = tuple(r)[1:]
     return found
 
 
