@@ -19,10 +19,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wharf.operators.conform import SALES_COLUMNS
+from wharf.sinks.tables import quote_ident
 
 DEVICE_KEY = ["sales_order_id", "serial"]
 VERSION_ORDER = ["file_time", "source_file", "line_no"]
-PARTS, PARTS_PROPERTY = 64, "wharf.parts"
+#: Merges after which superseded versions are left behind, and the table property that counts them.
+COMPACT_AFTER, MERGES = 32, "wharf.merges"
 
 
 def latest_versions(conformed: DataFrame, values: list[str] | None = None) -> DataFrame:
@@ -65,38 +67,53 @@ def upsert_view(current: DataFrame) -> DataFrame:
     return current.select(*UPSERT_COLUMNS)
 
 
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, location_root: str, parts: int = PARTS) -> DataFrame:
-    """Merge ``updates`` (conformed records) into catalog table ``table`` by device key.
+def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, location_root: str, compact_after: int = COMPACT_AFTER) -> DataFrame:
+    """Merge ``updates`` (conformed records) into ``table``, which shows the latest version of every device line.
 
-    The table is partitioned by a hash of the key into ``parts``, fixed when it
-    is created.  The batch is first reduced to its latest versions; only the
-    partitions it touches are then read, merged and replaced, and Spark removes
-    their old files.  The winner of each key is the later version, so merging
-    batches in any size or order gives the same table.
+    A merge adds the batch's device lines to ``<table>__versions`` and touches
+    nothing stored before, so its cost follows the batch, and a run that stops loses
+    no line: merging the batch again gives the same table. ``table`` itself is a view
+    that picks the later version of each line, so batches may come in any size or
+    order. Every ``compact_after`` merges, superseded versions are left behind.
     """
-    fresh = not spark.catalog.tableExists(table)
-    if not fresh:
-        parts = int(spark.sql(f"SHOW TBLPROPERTIES {table} ('{PARTS_PROPERTY}')").first()["value"])
-    work = f"{location_root.rstrip('/')}/merge-{uuid.uuid4().hex[:12]}"
-    part = F.pmod(F.xxhash64(*DEVICE_KEY), F.lit(parts)).cast("int").alias("part")
-    incoming = latest_versions(updates)
-    incoming.select("*", part).write.partitionBy("part").parquet(f"{work}/incoming")
-    batch = spark.read.schema(incoming.withColumn("part", F.lit(0)).schema).parquet(f"{work}/incoming")
-    if fresh:
-        batch.limit(0).write.partitionBy("part").option("path", f"{work}/table").saveAsTable(table)
-        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PARTS_PROPERTY}' = '{parts}')")
-        merged = batch
-    else:
-        touched = [r.part for r in batch.select("part").distinct().collect()]
-        stored = spark.table(table).where(F.col("part").isin(touched))
-        latest_versions(stored.unionByName(batch).drop("part")).select("*", part).write.parquet(f"{work}/merged")
-        merged = spark.read.parquet(f"{work}/merged")
-    # One task per partition writes it whole, and only the partitions written are replaced.
-    folder = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if r.col_name == "Location")
-    merged.repartition("part").write.partitionBy("part").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
-    return spark.table(table).drop("part")
+    versions = _versions_of(table)
+    others = [c for c in updates.columns if c not in DEVICE_KEY]
+    incoming = updates.where(" and ".join(f"{c} is not null" for c in DEVICE_KEY)).select(*DEVICE_KEY, *[F.col(quote_ident(c)) for c in others])
+    if not spark.catalog.tableExists(versions):
+        incoming.limit(0).write.option("path", _new_folder(location_root)).saveAsTable(versions)
+        values = ", ".join(map(quote_ident, others))
+        keys, order = ", ".join(DEVICE_KEY), ", ".join(VERSION_ORDER)
+        spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {keys}, w.* FROM (SELECT {keys}, max_by(struct({values}), struct({order})) AS w "
+                  f"FROM {versions} GROUP BY {keys})")
+    incoming.write.insertInto(versions)
+    merges = int(spark.sql(f"SHOW TBLPROPERTIES {versions}").where(F.col("key") == MERGES).agg(F.max("value")).first()[0] or 0) + 1
+    if merges >= compact_after:
+        compact(spark, table, location_root)
+        merges = 0
+    spark.sql(f"ALTER TABLE {versions} SET TBLPROPERTIES ('{MERGES}' = '{merges}')")
+    return spark.table(table)
+
+
+def merged_lines(spark: SparkSession, table: str, values: list[str]) -> DataFrame:
+    """The named columns of a merged table; reads and shuffles less than the same columns of its view."""
+    return latest_versions(spark.table(_versions_of(table)), values)
+
+
+def compact(spark: SparkSession, table: str, location_root: str) -> None:
+    """Write the latest version of every line to a new folder, then let the table read that one; the old folder stays."""
+    folder = _new_folder(location_root)
+    versions = _versions_of(table)
+    spark.table(table).select(*spark.table(versions).columns).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {versions} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(versions)
+
+
+def _versions_of(table: str) -> str:
+    return f"{table[:-1]}__versions`" if table.endswith("`") else f"{table}__versions"
+
+
+def _new_folder(location_root: str) -> str:
+    return f"{location_root.rstrip('/')}/versions-{uuid.uuid4().hex[:12]}"
 
 
 # Versions of one key inside one file are first reduced in chunks of this many lines.

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from wharf.functions.schema import declared_columns
 from wharf.operators import quality, sales_reports, upsert
 from wharf.operators.conform import SALES_COLUMNS, conform_sales
-from wharf.operators.upsert import latest_versions, merge_into_table, status_history, status_transitions, upsert_view
+from wharf.operators.upsert import (UPSERT_COLUMNS, latest_versions, merge_into_table, merged_lines, status_history, status_transitions,
+                                    upsert_view)
 from wharf.session import new_work_dir
 from wharf.sinks.tables import quote_ident
 from wharf.tables import read_table
@@ -43,8 +44,8 @@ def upsert_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     middle = times.agg(F.percentile_approx("at", 0.5)).first()[0] or 0
     late = F.coalesce(F.unix_micros(F.col("file_time").cast("timestamp")) > middle, F.lit(False))
     for batch in (sales.where(~late), sales.where(late)):
-        table = merge_into_table(spark, f"`{db}`.`device_lines`", batch, work)
-    return upsert_view(table)
+        merge_into_table(spark, f"`{db}`.`device_lines`", batch, work)
+    return upsert_view(merged_lines(spark, f"`{db}`.`device_lines`", UPSERT_COLUMNS))
 
 
 def pending_bin_stock(spark: SparkSession, tables_dir: str) -> DataFrame:

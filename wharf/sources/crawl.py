@@ -11,6 +11,7 @@ sub-folder a file sits in.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from dataclasses import dataclass, field, replace
@@ -25,6 +26,8 @@ from wharf.sinks.tables import quote_ident
 from wharf.sources.csv import Dialect, read_csv
 from wharf.sources.files import CSV_FILES, SCHEME, csv_files, dataset_of, list_files, row_path
 
+log = logging.getLogger(__name__)
+
 PARTITION_COLUMN = "partition_0"
 BOM = "﻿"
 
@@ -132,6 +135,7 @@ def register_all(spark: SparkSession, database: str, tables: list[CrawledTable])
         try:
             register(spark, database, table)
         except AnalysisException as exc:
+            log.warning("dataset %s is not registered: %s", table.name, exc)
             errors[table.name] = str(exc)
     return errors
 
