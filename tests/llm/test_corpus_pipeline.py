@@ -1,10 +1,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import documents, odd_texts, prose
 
+#: Columns of the user's own, with names that the stages or their results might use too.
+EXTRA = ["score", "lang_pred", "__row", "__n", "__copies", "row", "n", "copies", "c0", "k0", "kept", "a.b"]
+
 
 @pytest.fixture(scope="module")
 def corpus(spark, tmp_path_factory):
@@ -15,7 +19,8 @@ def corpus(spark, tmp_path_factory):
     junk = [prose(1000 + i, 60).replace(" ", " ### ") for i in range(100)]
     texts = good + copies + junk + odd_texts()
     random.Random(1).shuffle(texts)
-    documents(spark, texts).write.parquet(f"{folder}/documents.parquet")
+    extra = {c: F.length("text") for c in EXTRA}
+    documents(spark, texts).withColumns(extra).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame([(i, int("###" not in (t or ""))) for i, t in enumerate(texts)], "doc_id long, quality int") \
         .write.parquet(f"{folder}/labels.parquet")
     return folder, texts, set(good), set(junk)
@@ -29,6 +34,7 @@ def test_each_stage_does_its_work(spark, corpus):
         stage(spark, docs, folder).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")
         assert docs.columns == columns
+        assert docs.where(" or ".join(f"`{c}` != length(text)" for c in EXTRA)).isEmpty()
         left.append([r.text for r in docs.collect()])
     assert good <= set(left[0]) and not junk & set(left[0]) and None not in left[0]
     assert good <= set(left[1]) and "### $$$ %%%" not in left[1]

@@ -1,3 +1,4 @@
+import os
 import random
 import re
 
@@ -9,6 +10,7 @@ from tests.llm.rows import documents, odd_texts, prose
 from wharf.llm import near_dedup
 from wharf.llm.cells import cells
 from wharf.llm.components import components
+from wharf.session import checkpoint_root
 
 
 def plain_simhash(text):
@@ -98,3 +100,13 @@ def test_components_of_chains_and_stars(spark):
     labels = {r.node: r.label for r in components(spark, spark.createDataFrame(edges, "a long, b long")).collect()}
     assert len(labels) == 250 and len({labels[i] for i in range(200)}) == 1
     assert len({labels[i] for i in range(1000, 1050)}) == 1 and labels[0] != labels[1000]
+
+
+def test_a_long_chain_needs_few_rounds(spark):
+    edges = spark.range(1000).selectExpr("id as a", "id + 1 as b")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    labels = components(spark, edges).collect()
+    assert len(labels) == 1001 and len({r.label for r in labels}) == 1
+    [work] = [n for n in os.listdir(root) if n.startswith("components-") and n not in before]
+    assert sum(n.startswith("hooks-") for n in os.listdir(f"{root}/{work}")) < 20

@@ -11,9 +11,10 @@ from wharf.session import new_work_dir
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Label every node of ``edges`` (``a``, ``b``: bigint) with a label its component shares.
 
-    Returns ``node``, ``label``. Each round hooks every node to its smallest
-    neighbour and contracts the graph, so the edges left shrink until none
-    remain. Rounds are written as tables, which cuts the lineage and survives
+    Returns ``node``, ``label``. Each round hooks every node to the neighbour with
+    the smallest hash, if that is below its own, and contracts the graph, so the
+    edges left shrink until none remain. The hash changes with the round, so that
+    even a long chain shrinks by a share in each. Rounds are written as tables, which cuts the lineage and survives
     lost executors. Self-loops, repeated edges and edges with a null end are
     harmless; nodes without a neighbour are left out.
     """
@@ -29,8 +30,9 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     while not left.isEmpty():
         turn += 1
         both = left.select("a", "b").union(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        hooks = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
-                       .select("node", F.least("node", "near").alias("hook")), f"hooks-{turn}")
+        rank = lambda node: F.struct(F.xxhash64(node, F.lit(turn)).alias("hash"), F.col(node).alias("node"))
+        hooks = stored(both.groupBy(F.col("a").alias("node")).agg(F.min(rank("b")).alias("near"))
+                       .select("node", F.least(rank("node"), "near")["node"].alias("hook")), f"hooks-{turn}")
         left = stored(
             left.join(hooks.select(F.col("node").alias("a"), F.col("hook").alias("ha")), "a")
             .join(hooks.select(F.col("node").alias("b"), F.col("hook").alias("hb")), "b")

@@ -188,3 +188,10 @@ def identify(docs: DataFrame, model: Model, keep: list[str], text_col: str = "te
         return [pa.array(names, pa.string()), pa.array(share, pa.float64())]
 
     return map_texts(docs, keep, text_col, "lang_pred string, score double", lambda: work)
+
+
+def keep_known(docs: DataFrame, model: Model, least_score: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose language is known with ``least_score`` or more, with all their columns, whatever their names."""
+    inner = [f"c{i}" for i in range(len(docs.columns))]
+    found = identify(docs.toDF(*inner), model, inner, inner[docs.columns.index(text_col)])
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select(*inner).toDF(*docs.columns)

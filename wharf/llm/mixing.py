@@ -99,14 +99,14 @@ def mix(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col:
     """The mixed corpus: the rows of ``docs``, each as often as the mix takes it.
 
     Rows are told apart by a key of their own, so those that share an id, or have
-    none, are each taken as planned. The key starts with a hash of the text, which
+    none, are each taken as planned. All columns stay, whatever their names. The key starts with a hash of the text, which
     keeps the choice among them the same however the rows are spread.
     """
     work = new_work_dir(spark, "mixed-docs")
-    docs.withColumn("__row", F.struct(F.xxhash64(text_col).alias("text"), F.monotonically_increasing_id().alias("number"))) \
+    inner = [f"c{i}" for i in range(len(docs.columns))]
+    named = dict(zip(docs.columns, inner))
+    docs.toDF(*inner).withColumn("row", F.struct(F.xxhash64(named[text_col]).alias("text"), F.monotonically_increasing_id().alias("number"))) \
         .write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
-    planned = plan_mix(spark, rows, id_col, text_col, source_col, seed, "__row", **shares).where("copies > 0") \
-        .select("__row", F.col("copies").alias("__copies"))
-    again = F.explode(F.sequence(F.lit(1), F.col("__copies")))
-    return rows.join(planned, "__row").withColumn("__n", again).drop("__row", "__copies", "__n")
+    planned = plan_mix(spark, rows, named[id_col], named[text_col], named[source_col], seed, "row", **shares).where("copies > 0").select("row", "copies")
+    return rows.join(planned, "row").withColumn("n", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*inner).toDF(*docs.columns)

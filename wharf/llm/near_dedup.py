@@ -170,12 +170,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, id_col: str = "do
     """``docs`` with one row of each near-duplicate group: the one with the smallest id.
 
     Rows are told apart by a number of their own, so repeated and missing ids do
-    no harm. A row without an id stays only where its whole group has none.
+    no harm. A row without an id stays only where its whole group has none. All
+    columns stay, whatever their names.
     """
     work = new_work_dir(spark, "distinct-docs")
-    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
+    inner = [f"c{i}" for i in range(len(docs.columns))]
+    named = dict(zip(docs.columns, inner))
+    docs.toDF(*inner).withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
-    place = F.struct(F.col(id_col).isNull().alias("nameless"), F.col(id_col).alias("id"), F.col("__row").alias("row"))
-    extra = near_duplicates(spark, rows.select(place.alias("place"), F.col(text_col).alias("text")), "place", "text",
-                            shingle_words, radius).where("place.row <> component_id.row").select(F.col("place.row").alias("__row"))
-    return rows.join(extra, "__row", "left_anti").drop("__row")
+    place = F.struct(F.col(named[id_col]).isNull().alias("nameless"), F.col(named[id_col]).alias("id"), F.col("row"))
+    extra = near_duplicates(spark, rows.select(place.alias("place"), F.col(named[text_col]).alias("text")), "place", "text",
+                            shingle_words, radius).where("place.row <> component_id.row").select("place.row")
+    return rows.join(extra, "row", "left_anti").select(*inner).toDF(*docs.columns)
