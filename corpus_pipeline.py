@@ -26,8 +26,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a language: text with letters that one language codes clearly best."""
-    found = language.identify(docs, language.fit(docs), docs.columns)
-    return found.where((found.lang_pred != language.UNKNOWN) & (found.score >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return language.keep_known(docs, language.fit(docs), LEAST_LANGUAGE_SCORE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
