@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import re
+import sys
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 MEMO_PIECES = 1_600_000
 ID = np.dtype("<u4")
+BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": None, "use_regex": True}
 #: A space or line feed between white space and more white space (or the end): the run around it is split as a whole.
 RUN = re.compile(r"\s[ \n](?:\s|\Z)")
 #: A comma or full stop that doesn't directly follow a letter or digit may belong to the signs before it.
@@ -43,13 +48,27 @@ class PieceEncoder:
         self.memo_pieces = memo_pieces
         self.special = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.feed = self.direct(["\n"])[0]
+        self.signs = dict(enumerate(byte_signs()))
+        # The model alone gives a word's ids if nothing else than a byte-level splitter works on the text.
+        parts = json.loads(self.tokenizer.to_str())
+        self.by_bytes = parts["normalizer"] is None and parts["model"]["type"] == "BPE" and array("I").itemsize == ID.itemsize \
+            and sys.byteorder == "little" and {**parts["pre_tokenizer"], "trim_offsets": None} == BYTE_LEVEL
 
     def direct(self, texts: list[str]) -> list[bytes]:
         """The library's own encoding of each text."""
         return [np.array(e.ids, ID).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, pieces: list[str]) -> None:
-        """Encode new pieces; many at a time as lines of one text, since a line feed is a token of its own."""
+        """Encode new pieces: words of letters alone by the model itself, which needs no splitting of them.
+
+        Others are encoded many at a time as lines of one text, since a line feed is a token of its own.
+        """
+        if self.by_bytes:
+            tokenize, memo, signs = self.tokenizer.model.tokenize, self.memo, self.signs
+            for p in pieces:
+                if p.isalpha() or p[:1] == " " and p[1:].isalpha():
+                    memo[p] = array("I", [t.id for t in tokenize(p.encode().decode("latin-1").translate(signs))]).tobytes()
+            pieces = [p for p in pieces if p not in memo]
         plain = [p for p in pieces if p and "\n" not in p and not p[-1].isspace()] if len(self.feed) == ID.itemsize else []
         feed = np.frombuffer(self.feed, ID)
         for at in range(0, len(plain), 1000):
@@ -81,11 +100,16 @@ def encoder(path: str, memo_pieces: int = MEMO_PIECES) -> PieceEncoder:
     return PieceEncoder(path, memo_pieces)
 
 
+def byte_signs() -> list[str]:
+    """The character that stands for each byte in the vocabulary: itself if it is printable, else one from 256 on."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = itertools.count(256)
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 def token_bytes(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes each id stands for, by id; ids without a token give none."""
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = {c: b for b, c in enumerate(byte_signs())}
     added = tokenizer.get_added_tokens_decoder()
     table = [b""] * (max([*tokenizer.get_vocab().values()]) + 1)
     for token, i in tokenizer.get_vocab().items():
