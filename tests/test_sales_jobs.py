@@ -13,6 +13,7 @@ JOBS = {
     "conform_salesdata": sales_jobs.conformed_sales,
     "sales_upsert": sales_jobs.upsert_sales,
     "bin_stock": sales_jobs.pending_bin_stock,
+    "customer_retention": sales_jobs.customer_retention,
     "order_totals": sales_jobs.order_totals,
     "return_rate_by_sku": sales_jobs.return_rates,
     "revenue_cube": sales_jobs.revenue_cube,

@@ -7,7 +7,7 @@ pre-aggregated inside every map task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SOLD = "sold"
@@ -152,3 +152,21 @@ def path_partitions(raw: DataFrame, dataset_folder: str = "landing/salesdata") -
         .groupBy("partition_0")
         .agg(F.count("*").alias("records"), F.count_distinct("source_file").alias("files"))
     )
+
+
+def customer_retention(current: DataFrame) -> DataFrame:
+    """Per month of first purchase (``cohort``) and each month from then on: how many of those customers bought in it.
+
+    Months in which nobody of a cohort bought are included, up to the latest month of
+    any sale. ``retention`` is the share of the cohort's customers.
+    """
+    bought = current.where((F.col("status") == SOLD) & F.col("customer_id").isNotNull() & F.col("sales_date").isNotNull())
+    months = bought.groupBy("customer_id").agg(F.collect_set(F.trunc("sales_date", "month")).alias("months"))
+    counts = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy("cohort", "month").agg(F.count("*").alias("customers"))
+    # From here on there is a row for two months at most, whatever the number of customers.
+    latest = F.max("month").over(Window.partitionBy(F.lit(0)))
+    grid = counts.withColumn("latest", latest).where("month = cohort") \
+        .select("cohort", F.explode(F.expr("sequence(cohort, latest, interval 1 month)")).alias("month"), F.col("customers").alias("cohort_size"))
+    found = F.coalesce("customers", F.lit(0))
+    return grid.join(counts, ["cohort", "month"], "left") \
+        .select("cohort", "month", "cohort_size", found.alias("customers"), (found / F.col("cohort_size")).alias("retention"))

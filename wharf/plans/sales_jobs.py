@@ -66,6 +66,11 @@ def revenue_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_reports.revenue_cube(current_lines(spark, tables_dir, cols))
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers of each month of first purchase bought again in every later month."""
+    return sales_reports.customer_retention(current_lines(spark, tables_dir, ["status", "customer_id", "sales_date"]))
+
+
 def device_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return status_history(conformed_sales(spark, tables_dir))
 

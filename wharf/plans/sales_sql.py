@@ -252,6 +252,17 @@ r AS (SELECT f.*, row_number() OVER (PARTITION BY source_file, line_no ORDER BY
 SELECT source_file, line_no, column_name, reason FROM r WHERE rn = 1
 """
 
+CUSTOMER_RETENTION = f"""
+WITH l AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', sales_date) AS DATE) AS month FROM ({CURRENT_DEVICE_LINES})
+           WHERE status = 'sold' AND customer_id IS NOT NULL AND sales_date IS NOT NULL),
+c AS (SELECT customer_id, min(month) AS cohort FROM l GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort),
+g AS (SELECT cohort, cohort_size, CAST(unnest(generate_series(cohort, (SELECT max(month) FROM l), INTERVAL 1 MONTH)) AS DATE) AS month FROM s),
+b AS (SELECT cohort, month, count(*) AS customers FROM l JOIN c USING (customer_id) GROUP BY cohort, month)
+SELECT g.cohort, g.month, cohort_size, coalesce(customers, 0) AS customers, coalesce(customers, 0) / cohort_size AS retention
+FROM g LEFT JOIN b ON b.cohort = g.cohort AND b.month = g.month
+"""
+
 ORACLES: dict[str, str] = {
     "conform_salesdata": CONFORMED_SALES,
     "sales_upsert": UPSERTED_SALES,
@@ -273,4 +284,5 @@ ORACLES: dict[str, str] = {
     "schema_from_catalog": SALES_SCHEMA_FROM_DATA,
     "width_violations": SALES_WIDTH_VIOLATIONS,
     "quarantine_rejects": QUARANTINED_SALES,
+    "customer_retention": CUSTOMER_RETENTION,
 }
