@@ -105,6 +105,10 @@ def margin_by_product(spark: SparkSession, root: str, conformed: DataFrame) -> D
     return revenue.margin_by_product(sold_lines(spark, root, conformed), fx_rates(spark, root))
 
 
+def monthly_profit(spark: SparkSession, root: str, conformed: DataFrame, summary_label: str | None) -> DataFrame:
+    return revenue.monthly_profit(sold_lines(spark, root, conformed), fx_rates(spark, root), costs_month_over_month(spark, root, summary_label))
+
+
 def top_customers(spark: SparkSession, root: str, conformed: DataFrame, k: int = 20) -> DataFrame:
     names = dimensions.customer_names(customer_records(spark, root))
     return revenue.top_customers(sold_lines(spark, root, conformed), names, k)
