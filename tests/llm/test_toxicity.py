@@ -1,4 +1,7 @@
+import math
+
 import numpy as np
+import pytest
 
 from tests.llm.rows import documents, odd_texts, prose
 from wharf.llm import toxicity
@@ -48,5 +51,48 @@ def test_buckets_ignore_case_and_signs():
 
 def test_a_large_sample_is_learned_from(spark, monkeypatch):
     docs = spark.range(6000).selectExpr("id doc_id", "concat('text ', id) text")
-    monkeypatch.setattr(toxicity, "learn", lambda texts, toxic: (len(texts), int(toxic.sum())))
-    assert toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic")) == (6000, 3000)
+    learned = []
+    monkeypatch.setattr(toxicity, "learn", lambda texts, toxic, ratio: learned.append((len(texts), int(toxic.sum()))) or (0, 0))
+    toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) toxic"))
+    assert learned == [(6000, 3000)]
+
+
+def plain_model(texts, toxic):
+    """Weights by bucket and the intercept, with counts from sets and Newton's method for the regression."""
+    sets = [set(toxicity.buckets(t).tolist()) for t in texts]
+    p, q = sum(toxic), len(toxic) - sum(toxic)
+    ratio = {}
+    for b in sorted(set().union(*sets)):
+        with_p = 1 + sum(b in s for s, bad in zip(sets, toxic) if bad)
+        with_q = 1 + sum(b in s for s, bad in zip(sets, toxic) if not bad)
+        r = math.log(with_p / (p + 2)) - math.log(with_q / (q + 2))
+        if abs(r) >= toxicity.SURE * math.sqrt(1 / with_p + 1 / with_q):
+            ratio[b] = r
+    x = np.array([[r * (b in s) for b, r in ratio.items()] + [1.0] for s in sets])
+    share, w = np.where(toxic, 0.5 / p, 0.5 / q), np.zeros(len(ratio) + 1)
+    ridge = np.diag([toxicity.RIDGE] * len(ratio) + [0.0])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-x @ w))
+        w -= np.linalg.solve((x.T * (share * chance * (1 - chance))) @ x + ridge, x.T @ (share * (chance - toxic)) + ridge @ w)
+    return {b: v * r for (b, r), v in zip(ratio.items(), w)}, w[-1]
+
+
+def test_weights_and_scores_match_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 300_000)  # until the weights stand still
+    docs, labels = labelled(spark, 0, 200)
+    rows = docs.join(labels, "doc_id").orderBy("doc_id").collect()
+    weights, bias = plain_model([r.text for r in rows], np.array([bool(r.toxic) for r in rows]))
+    model = toxicity.fit(docs, labels)
+    assert set(np.flatnonzero(model.weights)) == set(weights) and len(weights) > 10
+    assert [model.weights[b] for b in weights] == pytest.approx(list(weights.values()), abs=1e-4)
+    assert model.bias == pytest.approx(bias, abs=1e-4)
+    for r in toxicity.score(docs, model, ["doc_id"]).collect():
+        found = set(toxicity.buckets(rows[r.doc_id].text).tolist())
+        assert r.score == pytest.approx(1 / (1 + math.exp(-bias - sum(w for b, w in weights.items() if b in found))), abs=1e-4)
+
+
+def test_an_id_with_several_texts_teaches_once(spark):
+    docs, labels = labelled(spark, 0, 200)
+    model = toxicity.fit(docs, labels)
+    more = toxicity.fit(docs.union(docs).union(docs.selectExpr("doc_id", "concat(text, ' more')")), labels)
+    assert np.array_equal(model.weights, more.weights) and model.bias == more.bias
