@@ -82,5 +82,15 @@ def test_ranks_settle_however_far_hosts_are(spark, scratch):
     assert [got[f"h{i}"] for i in range(13)] == pytest.approx([0.15 * 0.85 ** i for i in range(13)])
 
 
+def test_more_seeds_take_no_more_rounds(spark, tmp_path):
+    taken = []
+    for n in (1, 400):
+        links = spark.range(n).selectExpr("concat('a', id) source", "concat('b', id) target", "1L links")
+        both = links.union(links.select("target", "source", "links"))
+        url_trust.spread(spark, both, links.selectExpr("source host", "1D rank"), f"{tmp_path}/{n}")
+        taken.append(len(list((tmp_path / str(n)).glob("round=*"))))
+    assert taken[0] == taken[1] <= 75
+
+
 def test_empty_table(spark):
     assert url_trust.judge_pages(spark, spark.createDataFrame([], "page_id long, url string, html string"), rounds=1).count() == 0

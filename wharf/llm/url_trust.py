@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wharf.session import new_work_dir
 
 DAMPING = 0.85
-#: Ranks have settled when a round changes them by no more than this in total.
+#: Ranks have settled when a round adds no more than this share of all seeds' rank.
 LEAST_CHANGE = 1e-6
 #: A host is blocked where its distrust is more than this many times its trust.
 TOLERANCE = 1.0
@@ -78,26 +78,25 @@ def spread(spark: SparkSession, links: DataFrame, seeds: DataFrame, folder: str,
     A host passes on the damped part of its rank in proportion to its links, and
     each seed (``host``, ``rank``) keeps getting the rest of its own. Ranks are
     not scaled to sum to one, so those from different seeds can be compared.
-    Each round passes on what the one before it added, until no new host is
-    reached and the ranks have settled, or for ``rounds`` rounds if given. Every round is written as a table, so neither lost executors nor a long
-    lineage make it start anew.
+    Each round passes on what the one before it added, until that is a negligible
+    share of the seeds' rank, or for ``rounds`` rounds if given. As every round keeps
+    at most the damped part, the number of rounds (at most 74) depends neither on
+    the number of seeds nor on that of hosts. Every round is written as a table of what it added, so
+    neither lost executors nor a long lineage make it start anew.
     """
     shares = links.join(links.groupBy("source").agg(F.sum("links").alias("total")), "source") \
         .select("source", "target", (F.col("links") / F.col("total") * DAMPING).alias("share"))
-    own = F.col("rank") * (1 - DAMPING)
-    ranks = seeds.select("host", own.alias("rank"), own.alias("added"))
-    for turn in itertools.count() if rounds is None else range(rounds):
-        passed = shares.join(ranks.where("added > 0"), F.col("source") == F.col("host")) \
-            .select(F.col("target").alias("host"), (F.col("added") * F.col("share")).alias("added"))
-        ranks.select("host", "rank", F.lit(0.0).alias("added"), F.lit(False).alias("fresh")) \
-            .union(passed.select("host", "added", "added", F.lit(True))) \
-            .groupBy("host").agg(F.sum("rank").alias("rank"), F.sum("added").alias("added"), F.min("fresh").alias("fresh")) \
-            .write.parquet(f"{folder}/{turn}")
-        ranks = spark.read.parquet(f"{folder}/{turn}")
-        change = ranks.agg(F.sum("added").alias("total"), F.max("fresh").alias("reached")).first()
-        if not change.reached and (change.total or 0) <= LEAST_CHANGE:
+    schema = "host string, rank double"
+    seeds.select("host", (F.col("rank") * (1 - DAMPING)).alias("rank")).write.parquet(f"{folder}/round=0")
+    total = seeds.agg(F.sum("rank")).first()[0] or 0.0
+    for turn in itertools.count(1) if rounds is None else range(1, rounds + 1):
+        added = spark.read.schema(schema).parquet(f"{folder}/round={turn - 1}")
+        shares.join(added, F.col("source") == F.col("host")).groupBy(F.col("target").alias("host")) \
+            .agg(F.sum(F.col("rank") * F.col("share")).alias("rank")).write.parquet(f"{folder}/round={turn}")
+        change = spark.read.schema(schema).parquet(f"{folder}/round={turn}").agg(F.sum("rank")).first()[0] or 0.0
+        if change <= LEAST_CHANGE * total:
             break
-    return ranks.select("host", "rank")
+    return spark.read.schema(schema).parquet(folder).groupBy("host").agg(F.sum("rank").alias("rank"))
 
 
 def judge_pages(spark: SparkSession, pages: DataFrame, rules: tuple[Rule, ...] = RULES, rounds: int | None = None,
