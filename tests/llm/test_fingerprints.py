@@ -1,7 +1,10 @@
 import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import xxhash
 
 from tests.llm.rows import documents, odd_texts, prose
 from wharf.llm import fingerprints as fp
@@ -28,6 +31,36 @@ def test_report_matches_brute_force(spark, monkeypatch):
     assert np.mean([r.near_edited > r.near_next + 0.2 or r.near_next == 1 for r in long]) > 0.95
 
 
+def plain_simhash(text):
+    """The fingerprint as an integer, every term voting on every bit in turn."""
+    words = text.lower().split()
+    if not words:
+        return 0
+    line = " ".join(words)
+    padded = line.ljust(3, "\0")
+    total = [0.0] * 128
+    for pair, n in Counter(f"{a} {b}" for a, b in zip(words, words[1:])).items():
+        for bit in range(128):
+            total[bit] += (1 + math.log(n)) * (1 if xxhash.xxh3_128_intdigest(pair) >> (127 - bit) & 1 else -1)
+    for run, n in Counter(padded[i:i + 3] for i in range(len(padded) - 2)).items():
+        code, halves = sum(ord(c) << at for c, at in zip(run, (42, 21, 0))), b""
+        for half in (0, 1):
+            mixed = (2 * code + half) % 2**64
+            for factor in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+                mixed = mixed * factor % 2**64
+                mixed ^= mixed >> 31
+            halves += mixed.to_bytes(8, "little")
+        for bit in range(128):
+            total[bit] += (1 + math.log(n)) * 200 / (200 + len(line)) * (1 if halves[bit // 8] >> (7 - bit % 8) & 1 else -1)
+    return sum(1 << (127 - bit) for bit in range(128) if total[bit] > 0)
+
+
+def test_fingerprints_match_plain_votes():
+    for text in [t or "" for t in odd_texts()[:-1]] + [prose(i, 40 + i) for i in range(20)]:
+        # Where votes nearly tie, rounding may decide a bit.
+        assert (plain_simhash(text) ^ int.from_bytes(fp.simhash(text).tobytes())).bit_count() <= 1, text
+
+
 def test_likeness_holds_across_lengths():
     """A changed text stays like the original, whichever length either has."""
     for n_chars in (120, 197, 250, 300, 600, 1200, 3000):

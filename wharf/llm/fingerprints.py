@@ -35,6 +35,8 @@ RADIUS = 3
 BLOCKS = 5
 GROUP_ROWS = 50_000
 PART_ROWS = 5_000
+#: Larger tables get larger parts instead of more, as the driver holds a row for each.
+MOST_PARTS = 20_000
 LEAST_KEY = -(1 << 63)
 
 
@@ -91,7 +93,7 @@ def in_parts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .withColumn("place", F.coalesce("id", F.lit(LEAST_KEY)))
-    n = max(1, rows.count() // PART_ROWS)
+    n = min(max(1, rows.count() // PART_ROWS), MOST_PARTS)
     cuts = np.unique(rows.approxQuantile("place", [i / n for i in range(1, n)], 0.1 / n)) if n > 1 else np.empty(0)
 
     @F.pandas_udf("int")
@@ -115,7 +117,8 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Fingerprint every text and an edited copy, and compare it with that copy and with the next document.
 
     The next document is the one with the next smaller id, after the last the
-    first. Null texts count as empty; rows without an id come last.
+    first. Null texts count as empty; rows without an id come last. Repeated rows are
+    compared one by one, each with the one after it, and come back repeated.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
