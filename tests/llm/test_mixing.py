@@ -1,6 +1,8 @@
+import math
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +62,23 @@ def test_words_taken_come_near_the_targets(spark):
         assert taken[source] == pytest.approx(want[source], rel=0.05)
 
 
+def test_documents_taken_match_a_walk_along_each_source(spark):
+    """One walk per source in the documented order; a document is taken at every whole number that the sum crosses."""
+    docs = corpus(spark)
+    hashed = docs.select("doc_id", F.xxhash64("doc_id", F.lit(mixing.SEED)).alias("id"), F.xxhash64("source", F.lit(mixing.SEED)).alias("start"))
+    known = {r.doc_id: r for r in hashed.collect()}
+    sources = defaultdict(list)
+    for r in mixing.plan_mix(spark, docs.repartition(6)).collect():
+        sources[r.source].append(r)
+    for rows in sources.values():
+        rows.sort(key=lambda r: (math.floor(math.log2(r["size"] + 1) * 8), known[r.doc_id].id % 32, r["size"], known[r.doc_id].id, r.doc_id))
+        rate = Fraction(rows[0].target / rows[0].source_size)
+        reached = Fraction(known[rows[0].doc_id].start % 65536, 65536)
+        for r in rows:
+            assert r.copies == math.floor(reached + rate) - math.floor(reached), r
+            reached += rate
+
+
 def test_the_mix_repeats_rows_and_reruns_agree(spark):
     docs = corpus(spark, 600).selectExpr("*", "'x' size", "'y' copies", "'z' place")
     plan = {r.doc_id: r.copies for r in mixing.plan_mix(spark, docs.repartition(7)).collect()}
