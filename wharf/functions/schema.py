@@ -72,7 +72,7 @@ class TargetColumn:
 
     @property
     def spark_type(self) -> str:
-        return {"BIGINT": "bigint", "DOUBLE PRECISION": "double"}.get(self.declared_type, "string")
+        return {"BIGINT": "bigint", "DOUBLE PRECISION": "double", "DATE": "date"}.get(self.declared_type, "string")
 
 
 def declared_columns(target_columns: DataFrame, table: str) -> list[TargetColumn]:

@@ -43,13 +43,13 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str, columns: list[
 
 
 def jdbc_column_types(columns: list[TargetColumn]) -> str:
-    """``createTableColumnTypes`` for declared columns: VARCHAR(n), BIGINT, DOUBLE PRECISION."""
+    """``createTableColumnTypes`` for declared columns: VARCHAR(n), BIGINT, DATE, DOUBLE PRECISION."""
     parts = []
     for c in columns:
         if c.declared_type == "VARCHAR":
             parts.append(f"{quote_ident(c.name)} VARCHAR({c.max_chars or 256})")
-        elif c.declared_type == "BIGINT":
-            parts.append(f"{quote_ident(c.name)} BIGINT")
+        elif c.declared_type in ("BIGINT", "DATE"):
+            parts.append(f"{quote_ident(c.name)} {c.declared_type}")
         else:
             parts.append(f"{quote_ident(c.name)} DOUBLE PRECISION")
     return ", ".join(parts)
