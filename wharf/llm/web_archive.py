@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wharf.llm.storage import locate, new_file
@@ -117,65 +117,101 @@ def read_page(package: ZipArchive, page_id: int) -> Record | None:
     return from_record(package.read(ARCHIVE, *place)) if place else None
 
 
+def raw_records(package: ZipArchive) -> Iterator[tuple[int | None, bytes]]:
+    """Each record as stored, with its page's id; neighbours are fetched together, a bounded number of bytes at a time."""
+    block, start = b"", 0
+    for page_id, at, size in read_index(package):
+        if at + size > start + len(block):
+            start, block = at, package.read(ARCHIVE, at, max(size, BLOCK_BYTES))
+        yield page_id, block[at - start:at - start + size]
+
+
 def read_package(uri: str) -> Iterator[Record]:
-    """All records; neighbours are fetched together, a bounded number of bytes at a time."""
+    """All records of a package, in the order they are stored."""
     with ZipArchive(uri) as package:
-        block, start = b"", 0
-        for _, at, size in read_index(package):
-            if at + size > start + len(block):
-                start, block = at, package.read(ARCHIVE, at, max(size, BLOCK_BYTES))
-            yield from_record(block[at - start:at - start + size])
+        for _, data in raw_records(package):
+            yield from_record(data)
+
+
+def refer(uri: str, target: str, refers_to: dict[int, int]) -> None:
+    """Copy a package to ``target``; records whose number is in ``refers_to`` become revisits of the page given there."""
+    with ZipArchive(uri) as package:
+        records = list(raw_records(package))
+    for number, page_id in refers_to.items():
+        full = from_record(records[number][1])
+        records[number] = full.page_id, to_record(full.page_id, full.url, full.payload, page_id)
+    write_package(target, records)
+
+
+def write_pages(pages: DataFrame, folder: str) -> DataFrame:
+    """Write every row of ``pages`` in full; returns a row per record: its package, number in it, page, digest and size."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, told, size = [], [], 0
+
+        def flush() -> pa.RecordBatch:
+            path = new_file(folder, ".wacz")
+            write_package(path, held)
+            page_ids, digests, lengths = zip(*told)
+            return pa.RecordBatch.from_pydict({
+                "path": [path] * len(held), "number": pa.array(range(len(held)), pa.int32()), "page_id": pa.array(page_ids, pa.int64()),
+                "digest": digests, "payload_bytes": pa.array(lengths, pa.int64())})
+
+        for batch in batches:
+            for page_id, url, html in zip(*(c.to_pylist() for c in batch.columns)):
+                payload = (html or "").encode()
+                held.append((page_id, to_record(page_id, url, payload, None)))
+                told.append((page_id, digest(payload), len(payload)))
+                size += len(held[-1][1])
+                if size >= PACKAGE_BYTES:
+                    yield flush()
+                    held, told, size = [], [], 0
+        if held:
+            yield flush()
 
-def content_digest(html: Column) -> Column:
-    return F.sha1(F.encode(F.coalesce(html, F.lit("")), "UTF-8"))
+    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInArrow(
+        run, "path string, number int, page_id long, digest string, payload_bytes long")
 
 
-def repeated_pages(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``page_id``, ``digest`` and ``refers_to`` of pages whose content a page with a larger id has too.
+def repeats(records: DataFrame, least_bytes: int = 0) -> DataFrame:
+    """``path``, ``number`` and ``refers_to`` of records whose content a page with a larger id has too.
 
-    ``pages`` has ``page_id`` and ``html``; an id may occur with several contents,
-    which the digest tells apart. Content of under ``least_bytes`` bytes
-    isn't compared. Only ids and digests are shuffled.
+    An id may occur with several contents, which the digest tells apart. Content
+    of under ``least_bytes`` bytes isn't compared.
     """
-    body = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    known = pages.where(F.length(body) >= least_bytes).select("page_id", content_digest(F.col("html")).alias("digest"))
+    known = records.where(F.col("payload_bytes") >= least_bytes)
     shared = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    return known.join(shared, "digest").where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
+    return known.join(shared, "digest").where("page_id < refers_to").select("path", "number", "refers_to")
 
 
 def write_archive(spark: SparkSession, pages: DataFrame, folder: str, least_bytes: int = 0) -> DataFrame:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``); returns the packages' ``path``.
 
+    Pages are read once and never shuffled: all go to packages in ``{folder}/full``,
+    repeats are found among the records' digests, and only packages that hold some
+    are copied, to ``{folder}/packages``, with a revisit in place of each repeat.
+
     Null html is empty content. Rows with equal id and content are all responses,
     as are rows without an id. Only the packages listed count: a task that was
     repeated may leave others.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            path = new_file(f"{folder}/packages", ".wacz")
-            write_package(path, held)
-            return pa.RecordBatch.from_pydict({"path": [path], "records": pa.array([len(held)], pa.int64())})
-
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page_id, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
-                data = to_record(page_id, url, (html or "").encode(), refers_to)
-                held.append((page_id, data))
-                size += len(data)
-                if size >= PACKAGE_BYTES:
-                    yield flush()
-                    held, size = [], 0
-        if held:
-            yield flush()
-
-    repeated_pages(pages, least_bytes).write.parquet(f"{folder}/repeated")
-    repeated = spark.read.parquet(f"{folder}/repeated")  # its size on disk tells Spark whether to broadcast it
-    pages.select(F.col("page_id").cast("long"), "url", "html", content_digest(F.col("html")).alias("digest")) \
-        .join(repeated, ["page_id", "digest"], "left") \
-        .select("page_id", "url", "html", "refers_to").mapInArrow(run, "path string, records long").write.parquet(f"{folder}/files")
+            for row in batch.to_pylist():
+                path = row["path"]
+                if row["repeats"]:
+                    path = new_file(f"{folder}/packages", ".wacz")
+                    refer(row["path"], path, {r["number"]: r["refers_to"] for r in row["repeats"]})
+                yield pa.RecordBatch.from_pydict({"path": [path], "records": pa.array([row["records"]], pa.int64())})
+
+    write_pages(pages, f"{folder}/full").write.parquet(f"{folder}/records")
+    records = spark.read.parquet(f"{folder}/records")
+    # a package's records are bounded by its size, and so are its repeats
+    repeated = repeats(records, least_bytes).groupBy("path").agg(F.collect_list(F.struct("number", "refers_to")).alias("repeats"))
+    packages = records.groupBy("path").agg(F.count("*").alias("records"))
+    packages.join(repeated, "path", "left").repartition(max(1, packages.count())) \
+        .mapInArrow(shorten, "path string, records long").write.parquet(f"{folder}/files")
     return spark.read.parquet(f"{folder}/files")
 
 
