@@ -64,6 +64,13 @@ def test_unseen_documents_get_their_language(spark):
     assert all(r.lang == r.lang_pred and 0.9 < r.score <= 1 for r in found) and len(found) == 90
 
 
+def test_repeated_rows_teach_once(spark):
+    docs, texts = corpus(spark, 0, 60), [speech(lang, 500) for lang in SYLLABLES]
+    often = spark.range(200).join(docs.where("doc_id < 6"), how="cross").select(docs.columns)
+    once, again = (language.fit(d, per_language=10) for d in (docs, docs.union(often)))
+    assert (once.lengths(texts) == again.lengths(texts)).all()
+
+
 def test_odd_rows(spark, monkeypatch):
     model = language.fit(corpus(spark, 0, 30))
     texts = odd_texts() + ["123 ½ !!"]

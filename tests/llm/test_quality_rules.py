@@ -54,6 +54,12 @@ def test_learned_rules_hold_on_unseen_documents(spark):
     assert np.mean(right) > 0.98 and len(right) > 150
 
 
+def test_repeated_rows_teach_once(spark):
+    docs, labels = labelled(spark, 400)
+    often = spark.range(300).join(docs.where("doc_id = 5"), how="cross").select(docs.columns)
+    assert quality.fit(docs.unionByName(often), labels.union(labels)) == quality.fit(docs, labels) != []
+
+
 def test_no_usable_labels_mean_no_rules(spark):
     docs, labels = labelled(spark, 40)
     assert quality.fit(docs, labels.where("quality = 1")) == []

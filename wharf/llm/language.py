@@ -154,17 +154,18 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
         per_language: int = TRAIN_DOCUMENTS) -> Model:
     """Train on at most ``per_language`` documents of each language, picked by a hash of the id.
 
-    Rows without id, text or language teach nothing. A table without any gives a
-    model that answers ``und``.
+    Rows without id, text or language teach nothing. Of several texts with one id
+    and language, the first in order teaches. A table without any gives a model
+    that answers ``und``.
     """
     order = [F.xxhash64("id"), F.col("id")]
     part = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(PARTS))  # so that no task ranks all rows of a language
     named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     picked = named.where("id is not null and lang is not null").select("id", "lang") \
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))) \
-        .where(F.col("place") <= per_language) \
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("lang", part).orderBy(*order))) \
+        .where(F.col("place") <= per_language).select("id", "lang").distinct() \
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*order))) \
-        .where(F.col("place") <= per_language).select("id", "lang").distinct()
+        .where(F.col("place") <= per_language).select("id", "lang")
 
     def count(pdf: pd.DataFrame) -> pd.DataFrame:
         found = [np.unique(grams(plain(t)), return_counts=True) for t in pdf["text"]]
@@ -172,7 +173,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
         n = np.bincount(at, weights=np.concatenate([n for _, n in found]), minlength=len(keys))
         return pd.DataFrame({"lang": pdf["lang"][:1], "keys": [keys.tobytes()], "n": [n.tobytes()]})
 
-    rows = named.where("text is not null").join(F.broadcast(picked), ["id", "lang"]).groupBy("lang") \
+    rows = named.where("text is not null").join(F.broadcast(picked), ["id", "lang"]) \
+        .groupBy("id", "lang").agg(F.min("text").alias("text")).groupBy("lang") \
         .applyInPandas(lambda pdf: count(pdf), "lang string, keys binary, n binary").collect()
     return Model({r.lang: (np.frombuffer(r.keys, np.uint32), np.frombuffer(r.n)) for r in rows})
 
@@ -180,7 +182,8 @@ def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
 def identify(docs: DataFrame, model: Model, keep: list[str], text_col: str = "text") -> DataFrame:
     """The ``keep`` columns with ``lang_pred`` and ``score`` (0 to 1) for each whole text.
 
-    Texts that are null or have no letter get ``und`` and 0.
+    Texts that are null or have no letter get ``und`` and 0; repeated rows come
+    back repeated, with equal answers.
     """
 
     def work(texts: list[str]) -> list[pa.Array]:

@@ -155,13 +155,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Learn rules from at most ``rows`` labelled documents (label 0: poor), picked by a hash of the id.
 
     Documents that the base rules reject teach nothing and are left out, as are
-    labels or documents without a partner. With no poor example there is no rule.
+    labels or documents without a partner. Of several texts with one id, one
+    teaches. With no poor example there is no rule.
     """
     picked = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()) \
-        .select(F.col(id_col).alias("id"), (F.col(label_col) == 0).alias("poor")).orderBy(F.xxhash64("id"), "poor").limit(rows)
+        .select(F.col(id_col).alias("id"), (F.col(label_col) == 0).alias("poor")).distinct().orderBy(F.xxhash64("id"), "poor").limit(rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id")
-    found = with_statistics(texts, ["poor"]).where(f"not ({BASE_FAILED})") \
-        .selectExpr("poor", *[f"double({e}) as {n}" for n, e in FEATURES.items()]).toPandas()
+    found = with_statistics(texts, ["id", "poor"]).where(f"not ({BASE_FAILED})") \
+        .select("id", "poor", F.struct(*[F.expr(f"double({e})").alias(n) for n, e in FEATURES.items()]).alias("features")) \
+        .groupBy("id", "poor").agg(F.min("features").alias("features")).orderBy(F.xxhash64("id"), "poor").select("poor", "features.*").toPandas()
     return learn({n: found[n].to_numpy() for n in FEATURES}, found["poor"].to_numpy(bool))
 
 
