@@ -75,3 +75,8 @@ def test_totals_are_found_in_files(spark, scratch):
     write_bytes(scratch, "landing/b/1.csv", b"k,x\na,1\nb,2\nc,3\n")
     found = find_total_rows(spark, scratch, crawl(spark, scratch))
     assert rows(found) == srt([("landing/a/1.csv", 2, "All", 2), ("landing/a/2.csv", 6, "sum", 2)])
+
+
+def test_the_index_of_names_is_never_broadcast(spark):
+    plan = similar_names(spark.createDataFrame([("Ann",), ("Anna",)], "name string"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan

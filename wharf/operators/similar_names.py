@@ -28,8 +28,10 @@ def similar_names(names: DataFrame, name_col: str = "name") -> DataFrame:
     """
     written = names.select(F.col(f"`{name_col}`").alias("name")).where("name is not null").distinct().withColumn("low", F.lower("name"))
     texts = written.select("low").distinct()
-    keys = texts.select("low", F.explode(_deleted(_deleted(F.array("low")))).alias("left")).select("low", F.xxhash64("left").alias("key"))
-    met = keys.withColumnRenamed("low", "x").join(keys.withColumnRenamed("low", "y"), "key").where("x < y").select("x", "y").distinct()
+    spread = texts.repartition(4 * names.sparkSession.sparkContext.defaultParallelism, "low")
+    keys = spread.select("low", F.explode(F.array_distinct(F.transform(_deleted(_deleted(F.array("low"))), lambda t: F.xxhash64(t)))).alias("key"))
+    # A name has hundreds of keys, which Spark's size estimate leaves out: it would take the index for small and broadcast it.
+    met = keys.withColumnRenamed("low", "x").hint("merge").join(keys.withColumnRenamed("low", "y"), "key").where("x < y").select("x", "y").distinct()
     near = met.withColumn("edits", F.levenshtein("x", "y", EDITS)).where("edits >= 0")
     same = texts.select(F.col("low").alias("x"), F.col("low").alias("y"), F.lit(0).alias("edits"))
     pairs = near.union(same).join(written.select(F.col("name").alias("a"), F.col("low").alias("x")), "x") \
