@@ -3,7 +3,8 @@
 from datetime import date
 
 from tests.conftest import rows, srt, write_bytes
-from wharf.plans.derived_load import load_derived
+from wharf.plans import derived_load
+from wharf.plans.derived_load import column_types, load_derived
 
 
 def test_types_follow_from_all_cells(spark, scratch):
@@ -30,3 +31,12 @@ def test_types_follow_from_all_cells(spark, scratch):
 def test_a_zone_without_files_gives_an_empty_report(spark, scratch):
     write_bytes(scratch, "landing/x/readme.txt", b"no data\n")
     assert load_derived(spark, scratch, "t_derived", f"{scratch}/targets").count() == 0
+
+
+def test_a_folder_is_searched_for_its_own_columns_only(spark, scratch, monkeypatch):
+    write_bytes(scratch, "landing/narrow/1.csv", b"a\n1\n2\n3\n")
+    write_bytes(scratch, "landing/wide/1.csv", b"a,b,c,d\n1,2,3,4\n")
+    seen = []
+    monkeypatch.setattr(derived_load, "column_types", lambda cells: seen.append(cells.count()) or column_types(cells))
+    assert derived_load.load_derived(spark, scratch, "t_own_columns", f"{scratch}/targets").count() == 5
+    assert seen == [3 * 1 + 1 * 4]

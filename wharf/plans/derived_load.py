@@ -18,10 +18,12 @@ from wharf.functions.schema import TargetColumn, width_for
 from wharf.sinks.tables import quote_ident, replace_table
 from wharf.sources.crawl import distinct_names, first_record
 from wharf.sources.csv import read_csv
-from wharf.sources.files import csv_files, dataset_of, list_files, row_path
+from wharf.sources.files import csv_files, list_files
 
 #: How a column's dates may be written; all of its cells must follow the same one.
 COLUMN_DATE_FORMATS = ("yyyy-MM-dd", "dd/MM/yyyy")
+#: First characters of numbers and dates; a cell that starts otherwise is text.
+NUMBER_STARTS = "+-.0123456789"
 
 
 def _value(cell: Column | str) -> Column:
@@ -34,11 +36,17 @@ def column_types(cells: DataFrame) -> DataFrame:
 
     Blank cells say nothing; a column that has no others gets no row.
     """
-    misfits = {"BIGINT": ~is_bigint_text("value"), "DOUBLE PRECISION": ~is_number_text("value"),
-               **{f: parse_date_as("value", f).isNull() for f in COLUMN_DATE_FORMATS}}
-    counted = cells.withColumn("value", _value("cell")).where("value is not null").groupBy("folder", "position") \
-        .agg(F.max(F.length("cell")).alias("longest"), *[F.count_if(m).alias(kind) for kind, m in misfits.items()])
-    fits = F.coalesce(*[F.when(F.col(f"`{kind}`") == 0, kind) for kind in misfits], F.lit("VARCHAR"))
+    # A cell counts as the first of these that it fits: an integer is a number too, and no cell fits any other two.
+    kinds = {"BIGINT": is_bigint_text("value"), "DOUBLE PRECISION": is_number_text("value"),
+             **{f: parse_date_as("value", f).isNotNull() for f in COLUMN_DATE_FORMATS}}
+    kind = F.when(~F.substring("value", 1, 1).isin(*NUMBER_STARTS), len(kinds))
+    for i, fits in enumerate(kinds.values()):
+        kind = kind.when(fits, i)
+    counted = cells.withColumn("value", _value("cell")).where("value is not null") \
+        .select("folder", "position", F.length("cell").alias("length"), kind.otherwise(len(kinds)).alias("kind")) \
+        .groupBy("folder", "position").agg(F.max("length").alias("longest"), F.min("kind").alias("least"), F.max("kind").alias("most"))
+    fits = F.when(F.col("most") == 1, "DOUBLE PRECISION") \
+        .when(F.col("least") == F.col("most"), F.get(F.array(*map(F.lit, [*kinds, "VARCHAR"])), F.col("most"))).otherwise("VARCHAR")
     is_date = F.col("fits").isin(*COLUMN_DATE_FORMATS)
     return counted.withColumn("fits", fits).select(
         "folder", "position", F.when(is_date, "DATE").otherwise(F.col("fits")).alias("declared_type"),
@@ -79,8 +87,10 @@ def load_derived(spark: SparkSession, root: str, database: str, location_root: s
         return spark.createDataFrame([], schema)
     landing = f"{root.rstrip('/')}/landing"
     cells = [f"_c{i}" for i in range(max(map(len, headers.values())))]
-    records = read_csv(spark, landing, schema=", ".join(f"{c} string" for c in cells))
-    found = column_types(records.select(dataset_of(row_path(root)).alias("folder"), F.posexplode(F.array(*cells)).alias("position", "cell")))
+    records = {folder: read_csv(spark, f"{landing}/{folder}", schema=", ".join(f"{c} string" for c in cells[:len(header)]))
+               for folder, header in headers.items()}
+    found = column_types(reduce(DataFrame.union, [
+        rows.select(F.lit(folder).alias("folder"), F.posexplode(F.array(*rows.columns)).alias("position", "cell")) for folder, rows in records.items()]))
     types = {(r.folder, r.position): (r.declared_type, r.date_format, r.width) for r in found.collect()}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_ident(database)}")
     report = []
@@ -88,8 +98,7 @@ def load_derived(spark: SparkSession, root: str, database: str, location_root: s
         kinds = [types.get((folder, i), ("VARCHAR", None, 256)) for i in range(len(header))]
         names = distinct_names([(cell or "").strip(" ").lower() or f"col{i}" for i, cell in enumerate(header)])
         columns = [TargetColumn(i + 1, n, kind, width) for i, (n, (kind, _, width)) in enumerate(zip(names, kinds))]
-        rows = read_csv(spark, f"{landing}/{folder}", schema=", ".join(f"{c} string" for c in cells[:len(header)]))
-        typed = rows.select(*[_typed(c, kind, written).alias(n) for c, n, (kind, written, _) in zip(cells, names, kinds)])
+        typed = records[folder].select(*[_typed(c, kind, written).alias(n) for c, n, (kind, written, _) in zip(cells, names, kinds)])
         table = f"{quote_ident(database)}.{quote_ident(name)}"
         replace_table(spark, typed, table, columns, location_root)
         report.append(_filled(spark, name, table, columns))
