@@ -1,14 +1,16 @@
 """CSV staging round trip and the two streaming jobs, on made-up sales records."""
 
+import glob
 import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import rows, srt
+from tests.conftest import rows, srt, write_bytes
 from wharf.operators.conform import SALES_COLUMNS
 from wharf.sinks.stage import read_staged, stage_records
+from wharf.streaming import sales_stream
 from wharf.streaming.sales_stream import distinct_records, loaded_sales, run_distinct_records, run_incremental_ingest
 
 
@@ -97,3 +99,18 @@ def test_batches_count_after_spark_has_dropped_their_commits(spark, scratch):
     shutil.copytree(f"{scratch}/all/batch_id=0", f"{scratch}/all/batch_id=9")
     assert sorted(r[0] for r in loaded_sales(spark, f"{scratch}/all", f"{scratch}/c1").select("sales_order_id").collect()) == list(range(9))
     assert sorted(r[0] for r in distinct_records(spark, f"{scratch}/distinct", f"{scratch}/c2").select("sales_order_id").collect()) == list(range(9))
+
+
+def test_small_files_are_taken_many_at_a_time(spark, scratch, monkeypatch):
+    inbox, target, ckpt = (f"{scratch}/{x}" for x in ("inbox", "target", "ckpt"))
+    one = ",".join(SALES_COLUMNS) + "\n" + "," * (len(SALES_COLUMNS) - 1) + "B1\n"
+    for i in range(40):
+        write_bytes(inbox, f"a{i}.csv", one.encode())
+    run_incremental_ingest(spark, inbox, target, ckpt)
+    assert len(glob.glob(f"{target}/batch_id=*")) == 1
+    monkeypatch.setattr(sales_stream, "BATCH_BYTES", len(one))
+    for i in range(2):
+        write_bytes(inbox, f"b{i}.csv", one.encode())
+    run_incremental_ingest(spark, inbox, target, ckpt)
+    assert len(glob.glob(f"{target}/batch_id=*")) == 3
+    assert loaded_sales(spark, target, ckpt).count() == 42

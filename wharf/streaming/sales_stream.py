@@ -23,12 +23,22 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "enforceSchema": "true", "recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
+
 
 def sales_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw sales records of files landing under ``inbox`` with their file path and landing time."""
+    """Raw sales records of files landing under ``inbox`` with their file path and landing time.
+
+    A micro-batch takes ``max_files_per_trigger`` files, or without that number
+    files of ``BATCH_BYTES`` together: each batch costs time of its own, so small
+    files are better taken many at a time.
+    """
     reader = spark.readStream.schema(SALES_SCHEMA).options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     # The modification time is an instant; as a zone-less landing time it is
     # read on the UTC clock, whatever the session's zone.
     session_zone = spark.conf.get("spark.sql.session.timeZone", "UTC")
@@ -54,13 +64,13 @@ def with_line_numbers(batch: DataFrame) -> DataFrame:
     """
     rid = batch.withColumn("_rid", F.monotonically_increasing_id())
     firsts = rid.groupBy("file_path").agg(F.min("_rid").alias("_first"))
-    # One row per file of the batch, and a trigger bounds the files of a batch.
+    # One row per file of the batch, and a trigger bounds the size of a batch.
     return rid.join(F.broadcast(firsts), "file_path").withColumn("line_no", F.col("_rid") - F.col("_first") + 2) \
         .drop("_rid", "_first")
 
 
 def run_incremental_ingest(spark: SparkSession, inbox: str, target: str, checkpoint: str,
-                           max_files_per_trigger: int = 32,
+                           max_files_per_trigger: int | None = None,
                            after_batch_written: Callable[[int], None] | None = None) -> None:
     """Load files in ``inbox`` not loaded before into ``target`` (Parquet, one folder per batch).
 
@@ -112,7 +122,7 @@ def _committed(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame:
     return spark.read.parquet(folder).where(F.col("batch_id") <= newest)
 
 
-def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str, max_files_per_trigger: int = 32) -> None:
+def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Reduce each batch of new files to one row per distinct raw record: earliest landing and copies seen.
 
     No state is kept between batches: each is written under its batch id, and
