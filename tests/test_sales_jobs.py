@@ -4,6 +4,7 @@ import decimal
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from wharf.operators.sales_reports import order_totals
 from wharf.plans import sales_jobs
@@ -124,3 +125,11 @@ def test_month_end_status_matches_a_count_per_month(spark, duck, tables_dir):
                                             ORDER BY file_time DESC, source_file DESC, line_no DESC) = 1)
         SELECT month::DATE, status, count(*), coalesce(sum(quantity), 0) FROM last GROUP BY ALL""").fetchall()
     assert got == {(str(m), s): (n, d) for m, s, n, d in want}
+
+
+def test_quarantine_writes_both_tables_without_sorting_all_rows(spark, tables_dir, monkeypatch):
+    name, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: seen.append(spark.conf.get(name)) or write(self, *a, **k))
+    sales_jobs.quarantine(spark, tables_dir)
+    assert seen == ["2"] and spark.conf.get(name) == before
