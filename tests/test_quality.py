@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import rows, srt
@@ -57,3 +58,21 @@ def test_status_history_with_a_hot_key_across_chunks(spark):
     assert len(statuses) == n
     assert got == [(T(2023, 1, 1), T(2023, 2, 1), "returned", False), (T(2023, 1, 1), T(2023, 1, 1), "sold", False),
                    (T(2023, 2, 1), None, "sold", True)]
+
+
+@pytest.fixture()
+def no_small_tables(spark):
+    """Spark takes no table for small enough to broadcast by itself, as with large inputs."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_files_without_copies_are_not_shuffled(spark, no_small_tables):
+    recs = [("1", "1", "sold", None), ("2", "2", "sold", None)]
+    found = duplicate_files(raw_frame(spark, {"f/a.csv": (T(2023, 1, 1), recs), "f/b.csv": (T(2023, 1, 2), recs), "f/c.csv": (T(2023, 1, 3), recs[:1])}))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [source_file" not in plan and "BroadcastHashJoin [source_file" in plan
+    assert rows(found) == [("f/b.csv", "f/a.csv", 2)]
