@@ -70,6 +70,12 @@ def no_small_tables(spark):
     spark.conf.set(name, before)
 
 
+def test_records_are_not_shuffled_to_find_the_few_that_repeat(spark, no_small_tables):
+    found = exact_duplicate_records(raw_frame(spark, {"f/a.csv": (T(2023, 1, 1), [("1", "1", "sold", None)] * 2 + [("2", "2", "sold", None)])}))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    assert rows(found) == [("1", "1", 2, 1)]
+
+
 def test_files_without_copies_are_not_shuffled(spark, no_small_tables):
     recs = [("1", "1", "sold", None), ("2", "2", "sold", None)]
     found = duplicate_files(raw_frame(spark, {"f/a.csv": (T(2023, 1, 1), recs), "f/b.csv": (T(2023, 1, 2), recs), "f/c.csv": (T(2023, 1, 3), recs[:1])}))
