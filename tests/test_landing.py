@@ -187,3 +187,10 @@ def test_wrong_counts_raise(spark):
     with pytest.raises(loader.LoadError, match="b: mismatch, 3 source rows, 2 loaded"):
         loader.require_counts(report)
     assert loader.require_counts(report.where("table_name <> 'b'")).count() == 2
+
+
+def test_file_names_are_decoded_once_a_file(spark, scratch):
+    write_bytes(scratch, "landing/x/a+b %41.csv", b"h\n1\n2\n")
+    counted = record_counts(spark, scratch, csv_files(list_files(spark, scratch)))
+    assert ".file_path AS _groupingexpression" in counted._jdf.queryExecution().executedPlan().toString().replace("`", "")
+    assert rows(counted) == [("landing/x/a+b %41.csv", 2)]
