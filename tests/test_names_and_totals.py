@@ -80,3 +80,15 @@ def test_totals_are_found_in_files(spark, scratch):
 def test_the_index_of_names_is_never_broadcast(spark):
     plan = similar_names(spark.createDataFrame([("Ann",), ("Anna",)], "name string"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [key" in plan and "BroadcastHashJoin [key" not in plan
+
+
+def test_records_are_searched_for_totals_where_they_are_read(spark, scratch):
+    for n in range(5):
+        write_bytes(scratch, f"landing/a/{n}.csv", b"k,x,y\n" + b"m,1,10\n" * (n + 2) + b"sum,%d,%d0\n" % (n + 2, n + 2))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        found = find_total_rows(spark, scratch, crawl(spark, scratch))
+        assert rows(found) == [(f"landing/a/{n}.csv", n + 4, "sum", n + 2) for n in range(5)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()

@@ -7,8 +7,11 @@ row t, then the running sum before row i is the one before row t less row t's va
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,12 +69,37 @@ def rows_summed(numbers: np.ndarray) -> np.ndarray:
     return found
 
 
+def _by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Table]]:
+    """Each file's path with its ``label`` and ``numbers``; the records of one file follow each other in ``batches``."""
+    path, parts = None, []
+    for batch in batches:
+        runs = pc.run_end_encode(batch["path"])
+        start = 0
+        for name, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
+            if parts and name != path:
+                yield path, pa.Table.from_batches(parts)
+                parts = []
+            path = name
+            parts.append(batch.select(["label", "numbers"]).slice(start, end - start))
+            start = end
+    if parts:
+        yield path, pa.Table.from_batches(parts)
+
+
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for path, file in _by_file(batches):
+        summed = rows_summed(file["numbers"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(file), -1))
+        totals = np.flatnonzero(summed)
+        yield pa.RecordBatch.from_pydict({"path": pa.array([path] * len(totals), pa.string()), "record_no": totals + 1,
+                                          "label": file["label"].combine_chunks().take(totals), "rows_summed": summed[totals]})
+
+
 def find_total_rows(spark: SparkSession, root: str, tables: list[CrawledTable]) -> DataFrame:
     """Total rows in the files of crawled dataset folders that have two or more number columns.
 
     Returns ``path``, ``record_no`` (from 1, a header included), ``label`` (the first
-    cell as written) and ``rows_summed``. The numbers of one file are searched in one
-    task, as one task reads the file.
+    cell as written) and ``rows_summed``. The task that reads a file gets its records
+    in order and searches them itself, one file at a time, so no record is shuffled.
     """
     found = spark.createDataFrame([], TOTALS)
     for table in tables:
@@ -79,14 +107,7 @@ def find_total_rows(spark: SparkSession, root: str, tables: list[CrawledTable])
         if len(numeric) < 2:
             continue
         cells = read_csv(spark, table.folder, Dialect(header=False), ", ".join(f"_c{i} string" for i in range(len(table.columns) - 1)))
-        records = cells.select(row_path(root).alias("path"), F.monotonically_increasing_id().alias("place"), F.col("_c0").alias("label"),
+        records = cells.select(row_path(root).alias("path"), F.col("_c0").alias("label"),
                                F.array(*[F.coalesce(strict_double(f"_c{i}"), F.lit(float("nan"))) for i in numeric]).alias("numbers"))
-
-        def search(file: pa.Table) -> pa.Table:
-            file = file.sort_by("place").combine_chunks()
-            summed = rows_summed(file["numbers"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(file), -1))
-            totals = np.flatnonzero(summed)
-            return pa.table({"path": file["path"].take(totals), "record_no": totals + 1, "label": file["label"].take(totals), "rows_summed": summed[totals]})
-
-        found = found.union(records.groupBy("path").applyInArrow(search, TOTALS))
+        found = found.union(records.mapInArrow(_search, TOTALS))
     return found
