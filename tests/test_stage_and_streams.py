@@ -114,3 +114,12 @@ def test_small_files_are_taken_many_at_a_time(spark, scratch, monkeypatch):
     run_incremental_ingest(spark, inbox, target, ckpt)
     assert len(glob.glob(f"{target}/batch_id=*")) == 3
     assert loaded_sales(spark, target, ckpt).count() == 42
+
+
+def test_more_distinct_records_are_compared_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sales_stream, "RECORDS_A_TASK", 2)
+    write_sales_file(f"{scratch}/inbox", "a.csv", [record(str(i), "1") for i in range(40)], 1_700_000_000)
+    run_distinct_records(spark, f"{scratch}/inbox", f"{scratch}/out", f"{scratch}/ckpt")
+    found = distinct_records(spark, f"{scratch}/out", f"{scratch}/ckpt")
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(r.sales_order_id for r in found.collect()) == list(range(40))

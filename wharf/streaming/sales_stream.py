@@ -25,6 +25,8 @@ CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"
 
 #: Size of the files that one micro-batch takes.
 BATCH_BYTES = 1 << 30
+#: Records that one task compares when the batches' distinct records are added up.
+RECORDS_A_TASK = 200_000
 
 
 def sales_file_stream(spark: SparkSession, inbox: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -147,9 +149,15 @@ def run_distinct_records(spark: SparkSession, inbox: str, out: str, checkpoint:
 
 
 def distinct_records(spark: SparkSession, out: str, checkpoint: str) -> DataFrame:
-    """Every distinct record of the committed batches, typed: ids, status, customer, date, first_seen, copies."""
+    """Every distinct record of the committed batches, typed: ids, status, customer, date, first_seen, copies.
+
+    Records are distinct within a batch, so they are dealt out before they are compared,
+    and more records make more tasks, not larger ones.
+    """
+    stored = _committed(spark, out, checkpoint)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-stored.count() // RECORDS_A_TASK))
     records = (
-        _committed(spark, out, checkpoint)
+        stored.repartition(tasks, *SALES_COLUMNS)
         .groupBy(*SALES_COLUMNS)
         .agg(F.min("first_seen").alias("first_seen"), F.sum("copies").alias("copies"))
     )
