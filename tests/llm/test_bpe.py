@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import documents, odd_texts, prose
 from wharf.llm import bpe
-from wharf.llm.encoder import encoder
+from wharf.llm.encoder import PieceEncoder, encoder
 
 SCRAPS = [" ", "  ", "\n", "\t", " ", " ", "\x1c", "\0", "a", "The", "it's", "é", "日本", "🙂", "12", "!!", "...", "'ll",
           "<|endoftext|>", "\r\n"]
@@ -29,6 +29,18 @@ def test_pieces_give_the_librarys_ids(library):
         assert [memoryview(b).cast("I").tolist() for b in encoder(bpe.vocabulary()).encode(texts)] == want
 
 
+def test_a_word_is_learned_once_whatever_stands_around_it():
+    coder = PieceEncoder(bpe.vocabulary())
+    coder.encode(["word\nword***\nword, word. word"])
+    assert sorted(coder.memo) == ["\n", " word", "***", ",", ".", "word"]
+
+
+def test_signs_and_line_feeds_around_every_letter(library):
+    texts = [form.format(chr(c)) for c in range(33, 0x300) for form in ("a{0}!b", "{0}'s", "\n{0}.\n{0}", "x {0}-{0}, {0}")]
+    assert [memoryview(b).cast("I").tolist() for b in encoder(bpe.vocabulary()).encode(texts)] \
+        == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_chunked_texts_give_the_librarys_ids_and_text(library, monkeypatch):
     monkeypatch.setattr(bpe, "MEAN_WORDS", 2)
     texts = [" word".join(scraps(i + j) for j in range(8)) for i in range(2000)] + [prose(i, 300) for i in range(20)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import functools
 import itertools
 import json
@@ -10,6 +11,7 @@ import sys
 from array import array
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 MEMO_PIECES = 1_600_000
@@ -17,27 +19,36 @@ ID = np.dtype("<u4")
 BYTE_LEVEL = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": None, "use_regex": True}
 #: A space or line feed between white space and more white space (or the end): the run around it is split as a whole.
 RUN = re.compile(r"\s[ \n](?:\s|\Z)")
-#: A comma or full stop that doesn't directly follow a letter or digit may belong to the signs before it.
-SIGNS = re.compile(r"[,.](?<![^\W_][,.])")
-
-
-def cut(text: str) -> list[str]:
-    """The pieces of a text without long runs of white space."""
-    marked = text.replace(" ", "\0 ").replace("\n", "\0\n")
-    if not SIGNS.search(text):
-        marked = marked.replace(",", "\0,").replace(".", "\0.")
-    return marked.split("\0")
+#: Whether a byte alone is a letter or digit, or a visible sign.
+WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+SIGN = np.array([32 < b < 127 for b in range(256)]) & ~WORD
+
+
+def cut(texts: list[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The pieces of all texts in a row, and how many there are up to each text's end. Texts have no long runs of white space."""
+    raw = [t.encode() for t in texts]
+    ends = np.cumsum([len(r) for r in raw], dtype=np.int64)
+    data = np.frombuffer(b"".join(raw), np.uint8)
+    feed = data == ord("\n")
+    word = WORD[data]
+    # From U+0100 to U+027F there are only letters, and from U+00C0 on all but two signs.
+    word[1:] |= (data[:-1] > 0xC3) & (data[:-1] < 0xCA) | (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    first = feed | (data == ord(" "))
+    first[1:] |= SIGN[data[1:]] & word[:-1] | feed[:-1] & (SIGN | WORD)[data[1:]]
+    first[[e for e in (0, *ends.tolist()) if e < len(data)]] = True
+    at = np.flatnonzero(first)
+    return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(np.append(at, len(data))), pa.py_buffer(data)), np.searchsorted(at, ends)
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece, where a piece is a word with the space or line feed before it, or the signs after it.
-
-    A byte-level pre-tokenizer never joins a word to a following space or sign,
-    so the ids of a text are those of its pieces in order. Texts where that does not
-    hold (longer runs of white space, added tokens written out in the text) are
-    encoded whole. The memo of pieces is emptied when it is full; it only saves
-    time. Texts must be valid Unicode; results are ids as little-endian 32-bit
-    integers.
+    """Encodes texts piece by piece, where a piece is a word with the space before it, the signs after it, or a line feed.
+
+    A byte-level pre-tokenizer never joins a word to a following space or sign, nor
+    a line feed to a word, so the ids of a text are those of its pieces in order.
+    Texts where that does not hold (longer runs of white space, added tokens written
+    out in the text) are encoded whole. The memo of pieces is emptied when it is full;
+    it only saves time. Texts must be valid Unicode; results are ids as little-endian
+    32-bit integers.
     """
 
     def __init__(self, path: str, memo_pieces: int = MEMO_PIECES) -> None:
@@ -46,9 +57,9 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.memo: dict[str, bytes] = {}
         self.memo_pieces = memo_pieces
-        self.special = ["\0", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.feed = self.direct(["\n"])[0]
-        self.signs = dict(enumerate(byte_signs()))
+        self.signs = "".join(byte_signs())
         # The model alone gives a word's ids if nothing else than a byte-level splitter works on the text.
         parts = json.loads(self.tokenizer.to_str())
         self.by_bytes = parts["normalizer"] is None and parts["model"]["type"] == "BPE" and array("I").itemsize == ID.itemsize \
@@ -64,10 +75,11 @@ class PieceEncoder:
         Others are encoded many at a time as lines of one text, since a line feed is a token of its own.
         """
         if self.by_bytes:
-            tokenize, memo, signs = self.tokenizer.model.tokenize, self.memo, self.signs
-            for p in pieces:
-                if p.isalpha() or p[:1] == " " and p[1:].isalpha():
-                    memo[p] = array("I", [t.id for t in tokenize(p.encode().decode("latin-1").translate(signs))]).tobytes()
+            tokenize, memo = self.tokenizer.model.tokenize, self.memo
+            words = [p for p in pieces if p.isalpha() or p[:1] == " " and p[1:].isalpha()]
+            written = codecs.charmap_decode("\n".join(words).encode(), "strict", self.signs)[0].split(self.signs[ord("\n")])
+            for p, w in zip(words, written):
+                memo[p] = array("I", [t.id for t in tokenize(w)]).tobytes()
             pieces = [p for p in pieces if p not in memo]
         plain = [p for p in pieces if p and "\n" not in p and not p[-1].isspace()] if len(self.feed) == ID.itemsize else []
         feed = np.frombuffer(self.feed, ID)
@@ -83,15 +95,22 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, equal to ``direct(texts)``."""
-        split = [None if RUN.search(t) or any(s in t for s in self.special) else cut(t) for t in texts]
+        whole = [bool(RUN.search(t)) or any(s in t for s in self.special) for t in texts]
+        pieces, ends = cut([t for t, w in zip(texts, whole) if not w])
         if len(self.memo) > self.memo_pieces:
             self.memo.clear()
-        new = set().union(*filter(None, split)).difference(self.memo)
-        if new:
-            self.learn(list(new))
-        whole = iter(self.direct([t for t, s in zip(texts, split) if s is None]))
-        ids = self.memo.__getitem__
-        return [next(whole) if s is None else b"".join(map(ids, s)) for s in split]
+        coded = pieces.dictionary_encode()  # each piece is looked up once, however often it stands in the texts
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.memo.get, distinct))
+        if new := [p for p, ids in zip(distinct, known) if ids is None]:
+            self.learn(new)
+            known = [self.memo[p] if ids is None else ids for p, ids in zip(distinct, known)]
+        ids = pa.array(known, pa.large_binary()).take(coded.indices)
+        places = np.frombuffer(ids.buffers()[1], np.int64)[:len(ids) + 1]
+        data, stops = ids.buffers()[2], places[ends].tolist()
+        cut_up = (data[a:b].to_pybytes() for a, b in zip([0, *stops], stops))
+        direct = iter(self.direct([t for t, w in zip(texts, whole) if w]))
+        return [next(direct) if w else next(cut_up) for w in whole]
 
 
 @functools.cache
